@@ -9,9 +9,12 @@ estimate is at most ``n / k`` below its true count and never above it.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,3 +81,8 @@ def heavy_hitters(keys: DataFrame, key: str, share: float, counters: int = 2000)
     return merged.where(F.col("key").isNotNull() & (F.col("count") >= floor)).select(
         F.col("key").alias(key), F.col("count").cast("double").alias("est_items")
     )
+
+
+# Worker code of this module travels with the task, so Python workers need
+# not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -384,3 +384,22 @@ def convert_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
         encode_value(F.col("order_id"), types["order_id"]).alias("value_bytes"),
         encode_value(F.col("requested_at"), types["requested_at"]).alias("time_bytes"),
     )
+
+
+# Generators and user functions
+
+
+def generate_order_items(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    """Seeded child items for every current order id."""
+    from ledgerline.sources.generate import generate_order_items as generate
+
+    current = results.current_orders(_orders(_tables(spark, data_dir)))
+    return generate(current.select("order_id"), seed)
+
+
+def process_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identity user function over every distinct item record."""
+    from ledgerline.operators.processors import ProcessorBuilder, identity, records_as_text
+
+    processor = ProcessorBuilder().process(identity).build()
+    return processor.apply(records_as_text(_tables(spark, data_dir).items))
