@@ -38,7 +38,7 @@ NO_KEY = "no_key"
 NO_ORDER_ID = "no_order_id"
 BAD_STATUS = "bad_status"
 
-_NULL_TEXT = F.lit(None).cast("string")
+
 _metric_ids = itertools.count()
 
 
@@ -134,7 +134,7 @@ def check_orders(log: DataFrame, trusted: DataFrame) -> DataFrame:
     is_delete = F.col("key").isNotNull() & F.col("value").isNull()
     reason = (
         F.when(F.col("key").isNull(), F.lit(NO_KEY))
-        .when(is_delete, _NULL_TEXT)
+        .when(is_delete, F.lit(None).cast("string"))
         .when(F.col("type_reason").isNotNull(), F.lit(BAD_TYPE))
         .when(~F.col("_obj"), F.lit(MALFORMED))
         .when(F.col("_value_order_id").isNull(), F.lit(NO_ORDER_ID))
