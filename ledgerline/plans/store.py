@@ -60,7 +60,14 @@ class ResultStore:
     # Writing
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.select(*self.columns).withColumn("bucket", bucket_of(F.col(self.columns[0]), self.buckets))
+        """Rows with their bucket, grouped so each task writes few buckets.
+
+        The rebalance hint lets adaptive execution split large buckets over
+        several tasks and merge small ones, instead of every task writing a
+        file into every bucket folder.
+        """
+        bucketed = df.select(*self.columns).withColumn("bucket", bucket_of(F.col(self.columns[0]), self.buckets))
+        return bucketed.hint("rebalance", "bucket")
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         """Upsert one batch of rows; safe to repeat for the same batch id."""
