@@ -137,3 +137,79 @@ def print_lines(log: DataFrame) -> DataFrame:
     return distinct_records(log.select(*RECORD_ID, "key", "value")).select(
         *RECORD_ID, F.concat(text("key"), F.lit(", "), text("value")).alias("line")
     )
+
+
+# Reference SQL (DuckDB dialect) of the log audits, over the raw logs and
+# the validation CTEs of ``conform.CHECKED_RECORDS_SQL``.
+_BOTH_LOGS = """(SELECT DISTINCT ON (topic, "partition", "offset") * FROM
+  (SELECT * FROM order_log UNION ALL SELECT * FROM order_item_log))"""
+
+PARTITION_OFFSET_RANGES_SQL = """
+SELECT topic, "partition", count(DISTINCT "offset") AS records, count(*) - count(DISTINCT "offset") AS repeated_rows,
+       min("offset") AS min_offset, max("offset") AS max_offset, min("timestamp") AS min_time, max("timestamp") AS max_time,
+       count(DISTINCT CASE WHEN key IS NULL THEN "offset" END) AS null_keys,
+       count(DISTINCT CASE WHEN value IS NULL THEN "offset" END) AS null_values
+FROM (SELECT * FROM order_log UNION ALL SELECT * FROM order_item_log) GROUP BY topic, "partition"
+"""
+HOURLY_RECORD_COUNTS_SQL = f"""
+SELECT topic, time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour, count(*) AS records,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes, count(*) FILTER (WHERE value IS NULL) AS tombstones
+FROM {_BOTH_LOGS} GROUP BY ALL
+"""
+RESENT_ITEM_RECORDS_SQL = """
+SELECT decode(key) AS key, decode(value) AS value, min("partition") AS "partition", count(*) AS copies,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_item_log)
+WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key, value HAVING count(*) > 1
+"""
+LATE_RECORDS_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp", high_water,
+       (epoch_us(high_water) - epoch_us("timestamp")) / 1000000.0 AS lag_seconds
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+      FROM {_BOTH_LOGS})
+WHERE epoch_us(high_water) - epoch_us("timestamp") > 3600000000
+"""
+LATEST_BY_KEY_SQL = """
+SELECT decode(key) AS key, decode(value) AS value, "partition", "offset", "timestamp"
+FROM (SELECT * FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_log) WHERE key IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) = 1)
+WHERE value IS NOT NULL
+"""
+ROUTE_BY_TYPE_SQL = f"""
+SELECT topic, "partition", "offset", type_id, entity,
+       CASE WHEN entity IS NOT NULL THEN NULL WHEN type_id IS NULL THEN 'no_type'
+            WHEN type_id IN (SELECT type_id FROM trusted_types) THEN 'wrong_topic' ELSE 'untrusted_type' END AS reason
+FROM (SELECT r.topic, r."partition", r."offset", r.type_id,
+             (SELECT t.entity FROM trusted_types t WHERE t.type_id = r.type_id AND t.topic = r.topic) AS entity
+      FROM (SELECT topic, "partition", "offset",
+                   decode(list_extract(list_filter(headers, lambda h: h.key = '__TypeId__'), -1).value) AS type_id
+            FROM {_BOTH_LOGS}) r)
+"""
+TYPE_HEADER_COUNTS_SQL = (
+    "SELECT topic, type_id, count(*) AS records, bool_or(entity IS NOT NULL) AS trusted FROM ("
+    + ROUTE_BY_TYPE_SQL
+    + ") GROUP BY topic, type_id"
+)
+SCAN_TOPIC_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS value,
+       decode(list_extract(list_filter(headers, lambda h: h.key = '__TypeId__'), -1).value) AS type_id
+FROM {_BOTH_LOGS}
+"""
+
+
+def _checked(body: str) -> str:
+    from ledgerline.operators.conform import CHECKED_RECORDS_SQL
+
+    return "WITH" + CHECKED_RECORDS_SQL + "\n" + body
+
+
+REJECT_REASON_COUNTS_SQL = _checked(
+    """SELECT topic, reason, count(*) AS records, min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM (SELECT topic, reason, "timestamp" FROM checked_orders WHERE reason IS NOT NULL
+      UNION ALL SELECT topic, reason, "timestamp" FROM checked_items WHERE reason IS NOT NULL)
+GROUP BY topic, reason"""
+)
+REKEY_BY_ORDER_SQL = _checked(
+    'SELECT topic, "partition", "offset", orderId AS key, orderItemId, itemPrice, itemQuantity FROM valid_items'
+)

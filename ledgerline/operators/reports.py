@@ -165,3 +165,90 @@ def defaulted_quantities(items: DataFrame) -> DataFrame:
             F.sum("itemPrice").cast(TOTAL).alias("lost_if_one"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) of the reports, over the validation and
+# result CTEs of ``conform.CHECKED_RECORDS_SQL`` and ``results.RESULT_CTES_SQL``.
+def _sql(body: str) -> str:
+    from ledgerline.operators.results import _with_results
+
+    return _with_results(body)
+
+
+ORDER_STATUS_COUNTS_SQL = _sql(
+    "SELECT status, count(*) AS orders, sum(item_count) AS items, "
+    "CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_amount FROM order_results GROUP BY status"
+)
+DAILY_ORDER_REVENUE_SQL = _sql(
+    """SELECT CAST(i."timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, c.status, count(*) AS items,
+       sum(i.itemQuantity::BIGINT) AS quantity, CAST(sum(i.itemPrice * i.itemQuantity) AS DECIMAL(38,2)) AS revenue
+FROM valid_items i
+LEFT JOIN (SELECT order_id, status FROM latest_order WHERE NOT is_delete) c ON c.order_id = i.orderId
+GROUP BY ALL"""
+)
+TOP_ORDERS_BY_TOTAL_SQL = _sql(
+    """SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, order_id) AS INTEGER) AS rank,
+       order_id, status, item_count, total_amount
+FROM order_results ORDER BY total_amount DESC, order_id LIMIT 100"""
+)
+BUSIEST_ORDERS_SQL = _sql(
+    """SELECT CAST(row_number() OVER (ORDER BY item_count DESC, order_id) AS INTEGER) AS rank, order_id, item_count,
+       item_count / (SELECT sum(item_count) FROM item_agg)::DOUBLE AS share
+FROM item_agg ORDER BY item_count DESC, order_id LIMIT 20"""
+)
+ITEMS_PER_ORDER_HISTOGRAM_SQL = _sql(
+    "SELECT item_count, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_amount "
+    "FROM item_agg GROUP BY item_count"
+)
+ORDER_COMPLETION_TIMES_SQL = _sql(
+    """SELECT order_id, min("timestamp") FILTER (WHERE status = 'pending') AS first_pending,
+       min("timestamp") FILTER (WHERE status = 'complete') AS first_complete,
+       (epoch_us(min("timestamp") FILTER (WHERE status = 'complete'))
+        - epoch_us(min("timestamp") FILTER (WHERE status = 'pending'))) / 1000000.0 AS seconds
+FROM valid_orders WHERE NOT is_delete GROUP BY order_id
+HAVING min("timestamp") FILTER (WHERE status = 'complete') IS NOT NULL"""
+)
+ORDERS_WITHOUT_ITEMS_SQL = _sql(
+    """SELECT order_id, status, "timestamp" FROM latest_order
+WHERE NOT is_delete AND order_id NOT IN (SELECT orderId FROM valid_items)"""
+)
+ITEMS_WITHOUT_ORDER_SQL = _sql(
+    """SELECT r.order_id, coalesce(l.is_delete, false) AS was_deleted, r.item_count, r.total_amount
+FROM order_results r LEFT JOIN latest_order l ON l.order_id = r.order_id WHERE r.status IS NULL"""
+)
+DELETED_ORDERS_SQL = _sql(
+    """SELECT l.order_id, l."timestamp" AS deleted_at,
+       (SELECT v.status FROM valid_orders v WHERE v.order_id = l.order_id AND NOT v.is_delete
+        ORDER BY v."offset" DESC, v."partition" DESC LIMIT 1) AS last_status,
+       (SELECT count(*) FROM valid_orders v WHERE v.order_id = l.order_id AND v.is_delete) AS deletes
+FROM latest_order l WHERE l.is_delete"""
+)
+ORDER_VERSION_HISTORY_SQL = _sql(
+    """SELECT order_id, version, "offset", "timestamp", status, previous_status,
+       version = 1 OR status IS DISTINCT FROM previous_status AS changed
+FROM (SELECT order_id, CAST(row_number() OVER w AS INTEGER) AS version, "offset", "timestamp", status,
+             lag(status) OVER w AS previous_status
+      FROM valid_orders WINDOW w AS (PARTITION BY order_id ORDER BY "offset", "partition"))"""
+)
+DEDUPE_ITEM_RECORDS_SQL = _sql(
+    """SELECT orderItemId, orderId, itemPrice, itemQuantity, "partition", "offset" FROM valid_items
+QUALIFY row_number() OVER (PARTITION BY orderItemId ORDER BY "partition" DESC, "offset" DESC) = 1"""
+)
+ORDER_RESULTS_UPSERTED_ITEMS_SQL = _sql(
+    """SELECT * FROM (WITH deduped AS (
+  SELECT * FROM valid_items
+  QUALIFY row_number() OVER (PARTITION BY orderItemId ORDER BY "partition" DESC, "offset" DESC) = 1
+), agg AS (
+  SELECT orderId AS order_id, count(*) AS item_count,
+         CAST(sum(itemPrice * itemQuantity) AS DECIMAL(38,2)) AS total_amount,
+         list(struct_pack(orderItemId := orderItemId, orderId := orderId, itemPrice := itemPrice,
+                          itemQuantity := itemQuantity) ORDER BY orderItemId, itemPrice, itemQuantity) AS items
+  FROM deduped GROUP BY orderId
+)
+SELECT a.order_id, CASE WHEN l.is_delete THEN NULL ELSE l.status END AS status, a.item_count, a.total_amount, a.items
+FROM agg a LEFT JOIN latest_order l ON l.order_id = a.order_id)"""
+)
+DEFAULTED_QUANTITIES_SQL = _sql(
+    "SELECT orderId AS order_id, count(*) AS defaulted, CAST(sum(itemPrice) AS DECIMAL(38,2)) AS lost_if_one "
+    "FROM valid_items WHERE qty_defaulted GROUP BY orderId"
+)

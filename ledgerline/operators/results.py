@@ -159,3 +159,7 @@ AGGREGATE_ITEMS_SQL = _with_results(
 CURRENT_ORDERS_SQL = _with_results(
     'SELECT order_id, status, "offset", "timestamp" FROM latest_order WHERE NOT is_delete'
 )
+LOOKUP_BY_KEY_SQL = _with_results(
+    "SELECT q.request_id, q.order_id, r.status, r.item_count, r.total_amount "
+    "FROM lookup_requests q JOIN order_results r ON r.order_id = q.order_id"
+)
