@@ -79,29 +79,49 @@ def decode_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order record as a valid order, a valid delete or a reject.
+def _outcome() -> F.Column:
+    return F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
 
-    Writes the valid records as a typed table and the rejects, raw, to a
-    quarantine table, both from one pass over the log.
+
+def _raw_if_rejected(name: str) -> F.Column:
+    return F.when(F.col("reason").isNotNull(), F.col(name)).alias(name)
+
+
+def stage_orders(t: LogTables, out: str) -> DataFrame:
+    """Validate the order log once; write it partitioned by outcome.
+
+    The ``valid`` partition is the typed order table; the ``rejected``
+    partition keeps raw key and value with the reason (the quarantine).
     """
-    t = _tables(spark, data_dir)
-    out = new_work_dir(spark, "conform-orders")
     checked = conform.check_orders(t.orders, t.trusted)
-    valid_or_not = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
     staged = distinct_records(
         checked.select(
-            *RECORD_ID,
-            "timestamp",
-            "order_id",
-            "status",
-            "is_delete",
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.col("key")).alias("key"),
-            F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+            *RECORD_ID, "timestamp", "order_id", "status", "is_delete", "reason",
+            _raw_if_rejected("key"), _raw_if_rejected("value"),
+        )
+    ).withColumn("outcome", _outcome())
+    return _write(staged, out, ["outcome"])
+
+
+def stage_items(t: LogTables, out: str) -> DataFrame:
+    """Validate the item log once; write it partitioned by outcome."""
+    checked = conform.check_items(t.items, t.trusted)
+    staged = distinct_records(
+        checked.select(
+            *RECORD_ID, "timestamp", "orderItemId", "orderId", "itemPrice", "itemQuantity", "qty_defaulted",
+            "reason", _raw_if_rejected("key"), _raw_if_rejected("value"),
         )
-    ).withColumn("outcome", valid_or_not)
-    written = _write(staged, out, ["outcome"])
+    ).withColumn("outcome", _outcome())
+    return _write(staged, out, ["outcome"])
+
+
+def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order record as a valid order, a valid delete or a reject.
+
+    Writes the valid records as a typed table and the rejects, raw, to a
+    quarantine table, both from one pass over the log.
+    """
+    written = stage_orders(_tables(spark, data_dir), new_work_dir(spark, "conform-orders"))
     return written.select(*RECORD_ID, "order_id", "status", "is_delete", "reason")
 
 
@@ -111,25 +131,7 @@ def conform_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes valid items as a typed table and rejects, raw, to a quarantine
     table, from one pass over the log.
     """
-    t = _tables(spark, data_dir)
-    out = new_work_dir(spark, "conform-items")
-    checked = conform.check_items(t.items, t.trusted)
-    valid_or_not = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-    staged = distinct_records(
-        checked.select(
-            *RECORD_ID,
-            "timestamp",
-            "orderItemId",
-            "orderId",
-            "itemPrice",
-            "itemQuantity",
-            "qty_defaulted",
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.col("key")).alias("key"),
-            F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-        )
-    ).withColumn("outcome", valid_or_not)
-    written = _write(staged, out, ["outcome"])
+    written = stage_items(_tables(spark, data_dir), new_work_dir(spark, "conform-items"))
     return written.select(*RECORD_ID, "orderItemId", "orderId", "itemPrice", "itemQuantity", "reason")
 
 
@@ -217,13 +219,22 @@ def order_results_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: per order id its items, count, exact total and latest status.
 
-    Reads both logs with explicit schemas, validates against the allow-list,
-    and writes the result table under the working folder, partitioned into
-    hash buckets of the order id so that lookups read one bucket.
+    Reads both logs with explicit schemas and validates each record once
+    against the entity rules and the allow-list, writing typed valid records
+    and the quarantined rejects (raw bytes and reason) partitioned by
+    outcome. The results are aggregated from the valid partitions only, so
+    no JSON is parsed twice, and written under the working folder as a
+    table partitioned into hash buckets of the order id, so that a lookup
+    reads one bucket.
     """
     from ledgerline.plans.store import write_result_snapshot
 
-    return write_result_snapshot(spark, order_results_frame(spark, data_dir))
+    t = _tables(spark, data_dir)
+    base = new_work_dir(spark, "order-results-input")
+    valid = F.col("outcome") == F.lit("valid")
+    items = stage_items(t, f"{base}/items").where(valid)
+    orders = stage_orders(t, f"{base}/orders").where(valid)
+    return write_result_snapshot(spark, results.order_results(items, orders))
 
 
 def order_results_upserted_items(spark: SparkSession, data_dir: str) -> DataFrame:
