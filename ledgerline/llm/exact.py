@@ -17,12 +17,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import keep
+from ledgerline.llm.tables import keep, matching_rows
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 BLOCK_BYTES = 8192
 
 
+def squeezed(text: str = "text") -> Column:
+    """A text without white space, as bytes; a null text is empty."""
+    return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "").cast("binary")
+
+
 def _numbered(values: DataFrame) -> DataFrame:
     """Distinct rows in sorted order within tasks, each with a unique integer ``name``."""
     return values.distinct().sortWithinPartitions(*values.columns).withColumn("name", F.monotonically_increasing_id())
@@ -39,9 +44,9 @@ def _blocks(size: int) -> Column:
 
 def _name_blocks(docs: DataFrame, size: int, seed: int = 1) -> tuple[DataFrame, DataFrame]:
     """Rows with the keys of their blocks, and the integer name of each key."""
-    squeezed = docs.withColumn("bytes", F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE, "").cast("binary"))
+    given = docs.select("doc_id", "text", squeezed().alias("bytes"))
     rows = keep(
-        squeezed.select(
+        given.select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.coalesce(F.length("text"), F.lit(0)).alias("chars"),
@@ -51,7 +56,7 @@ def _name_blocks(docs: DataFrame, size: int, seed: int = 1) -> tuple[DataFrame,
         "exact-rows",
     )
     names = keep(
-        _numbered(squeezed.select(F.explode(_blocks(size)).alias("block"))).select(_key(F.col("block"), seed).alias("key"), "name"),
+        _numbered(given.select(F.explode(_blocks(size)).alias("block"))).select(_key(F.col("block"), seed).alias("key"), "name"),
         "exact-blocks",
     )
     if not names.groupBy("key").count().where("count > 1").isEmpty():
@@ -97,7 +102,8 @@ def identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per row of ``docs`` with its group of equal texts and the row that stays.
 
-    Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
+    Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``
+    and ``chars``, the original text's length.
     Of equal texts the longest original stays, then the smallest ``doc_id``;
     a null id comes last, and of rows with one id the first read stays. A null
     text counts as empty. All rows count, also repeated ones.
@@ -111,4 +117,13 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
         "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"),
         "text_sha256",
+        "chars",
     )
+
+
+def without_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of equal texts, the one that ``exact_duplicates`` keeps."""
+    kept = exact_duplicates(docs).where("kept")
+    keys = {"doc_id": F.col("doc_id"), "text_sha256": F.sha2(squeezed(), 256), "chars": F.coalesce(F.length("text"), F.lit(0))}
+    left = matching_rows(docs.withColumn("_same", F.struct(*keys.values())), kept, keys)
+    return left.dropDuplicates(["_same"]).drop("_same")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import keep
 
-SITES = 5
+SITES = 8
 SKETCH_BITS = 8
 # Relative error of a sketch, 1.04 / sqrt(2**SKETCH_BITS), four times over.
 NEAR = 0.26

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import new_work_dir
@@ -30,3 +30,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, a
     few = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
     few = few.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
     return docs.select("doc_id", "text", *also).join(F.broadcast(few), "doc_id")
+
+
+def matching_rows(docs: DataFrame, chosen: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """Rows of ``docs`` whose ``keys``, named expressions over them, form a row of ``chosen``; nulls are equal."""
+    keyed = docs.withColumns({f"_{k}": v for k, v in keys.items()})
+    wanted = chosen.select(*[F.col(k).alias(f"_want_{k}") for k in keys]).distinct()
+    same = [keyed[f"_{k}"].eqNullSafe(wanted[f"_want_{k}"]) for k in keys]
+    return keyed.join(wanted, same, "left_semi").drop(*[f"_{k}" for k in keys])

@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
@@ -39,13 +38,14 @@ def map_texts(docs: DataFrame, work: Callable[[], Callable[[pa.Array], dict]], s
     ``work()`` runs once per task and returns a function from a string array
     without nulls (a null text is empty) to a dict of equally long columns.
     """
-    given = docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema.fields[:-1])
+    given = docs.select(*keep) if text in keep else docs.select(*keep, text)
+    place = given.columns.index(text)
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema.fields[: len(keep)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = work()
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
+            texts = pc.fill_null(batch.column(place), "")
             for start, stop in text_slices(texts):
                 made = apply(texts.slice(start, stop - start))
                 columns = [batch.column(i).slice(start, stop - start) for i in range(len(keep))]
@@ -53,7 +53,7 @@ def map_texts(docs: DataFrame, work: Callable[[], Callable[[pa.Array], dict]], s
                     columns + [x if isinstance(x, pa.Array) else pa.array(x) for x in made.values()], [*keep, *made]
                 )
 
-    return given.mapInArrow(run, f"{kept}, {schema}" if keep else schema)
+    return given.mapInArrow(run, f"{kept}, {schema}")
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

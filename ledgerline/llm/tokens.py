@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from itertools import repeat
 
 import numpy as np
@@ -75,6 +76,51 @@ def plain_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[words], ends[words]
 
 
+class PartStore:
+    """Ids of text parts met so far in a task, found by the parts' hashes.
+
+    ``facts`` are further numbers kept for each part. When more than ``limit``
+    distinct parts are stored, the store starts afresh.
+    """
+
+    def __init__(self, facts: int = 0, limit: int = KEPT_WORDS) -> None:
+        self.limit, self.n_facts = limit, facts
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[int, int] = {}
+        self.starts = np.zeros(0, np.int64)
+        self.sizes = np.zeros(0, np.int64)
+        self.pool = np.zeros(0, np.uint32)
+        self.facts = np.zeros((0, self.n_facts))
+
+    def find(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, encode: Callable) -> np.ndarray:
+        """The place of each part; ``encode(starts, ends)`` gives (ids, sizes, facts) of new ones."""
+        codes, keys = pd.factorize(span_hashes(data, starts, ends))
+        if len(self.place) > self.limit:
+            self._forget()
+        keys = keys.tolist()
+        found = np.fromiter(map(self.place.get, keys, repeat(-1)), np.int64, len(keys))
+        unseen = np.flatnonzero(found < 0)
+        if len(unseen):
+            at = np.zeros(len(keys), np.int64)
+            at[codes] = np.arange(len(codes))
+            ids, sizes, facts = encode(starts[at[unseen]], ends[at[unseen]])
+            found[unseen] = np.arange(len(unseen)) + len(self.starts)
+            self.place.update(zip([keys[i] for i in unseen], found[unseen].tolist(), strict=True))
+            self.starts = np.concatenate([self.starts, np.cumsum(sizes) - sizes + len(self.pool)])
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.pool = np.concatenate([self.pool, ids])
+            self.facts = np.concatenate([self.facts, facts])
+        return found[codes]
+
+    def ids(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the parts at ``place`` in a row, and the n + 1 places where parts begin and end."""
+        sizes = self.sizes[place]
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        return self.pool[np.repeat(self.starts[place] - before[:-1], sizes) + np.arange(before[-1])], before
+
+
 class TokenIds:
     """Encodes texts to ids, without special tokens."""
 
@@ -83,13 +129,12 @@ class TokenIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.kept_words = kept_words
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
         self.added = [t["content"] for t in config.get("added_tokens") or []]
         self.by_word = self._works_by_word(config)
         self.letters = _byte_letters()
-        self._forget()
+        self.store = PartStore(limit=kept_words)
 
     @staticmethod
     def _works_by_word(config: dict) -> bool:
@@ -100,43 +145,20 @@ class TokenIds:
             and split["pattern"].get("Regex") == WORD_PATTERN
         )
 
-    def _forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.starts = np.zeros(0, np.int64)
-        self.sizes = np.zeros(0, np.int64)
-        self.pool = np.zeros(0, np.uint32)
-
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _learn(self, keys: list[int], words: list[bytes]) -> None:
-        tokens = [self.tokenizer.model.tokenize(w.decode("latin-1").translate(self.letters)) for w in words]
-        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        ids = np.fromiter((t.id for own in tokens for t in own), np.uint32, int(sizes.sum()))
-        self.place.update(zip(keys, range(len(self.starts), len(self.starts) + len(keys)), strict=True))
-        self.starts = np.concatenate([self.starts, np.cumsum(sizes) - sizes + len(self.pool)])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.pool = np.concatenate([self.pool, ids])
-
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = text_bytes(pc.utf8_lower(texts))
         starts, ends = plain_words(data, bounds)
-        codes, keys = pd.factorize(span_hashes(data, starts, ends))
-        if len(self.place) > self.kept_words:
-            self._forget()
-        keys = keys.tolist()
-        found = np.fromiter(map(self.place.get, keys, repeat(-1)), np.int64, len(keys))
-        unseen = np.flatnonzero(found < 0)
-        if len(unseen):
-            at = np.zeros(len(keys), np.int64)
-            at[codes] = np.arange(len(codes))
-            at, raw = at[unseen], data.tobytes()
-            found[unseen] = np.arange(len(unseen)) + len(self.starts)
-            self._learn([keys[i] for i in unseen], [raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
-        place = found[codes]
-        sizes = self.sizes[place]
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.pool[np.repeat(self.starts[place] - before[:-1], sizes) + np.arange(before[-1])]
+
+        def encode(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            raw, model = data.tobytes(), self.tokenizer.model
+            tokens = [model.tokenize(raw[a:b].decode("latin-1").translate(self.letters)) for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+            sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+            return np.fromiter((t.id for own in tokens for t in own), np.uint32, int(sizes.sum())), sizes, np.zeros((len(sizes), 0))
+
+        ids, before = self.store.ids(self.store.find(data, starts, ends, encode))
         return ids, before[np.searchsorted(starts, bounds)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
