@@ -18,12 +18,19 @@ from pyspark.sql import functions as F
 
 from ledgerline.schemas import MONEY
 
+END_FIELD = "end_of_record_value"
 WIDE_DECIMAL = "decimal(38,18)"
 
 
 def parse_value(value: Column) -> Column:
-    """Parse binary or text JSON into a VARIANT; null when it is not JSON."""
-    return F.try_parse_json(value.cast("string"))
+    """Parse binary or text JSON into a VARIANT; null when it is not one JSON value.
+
+    The parser stops after the first value and ignores what follows. So the
+    value is parsed as a field with another one behind it, which is only found
+    when nothing stands between them.
+    """
+    closed = F.try_parse_json(F.concat(F.lit('{"value":'), value.cast("string"), F.lit(f',"{END_FIELD}":1}}')))
+    return F.when(F.try_variant_get(closed, f"$.{END_FIELD}", "int") == 1, F.variant_get(closed, "$.value", "variant"))
 
 
 def is_object(parsed: Column) -> Column:

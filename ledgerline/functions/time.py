@@ -26,5 +26,6 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 def iso_utc(ts: Column) -> Column:
     """ISO-8601 text of a timestamp in UTC with microseconds and a ``Z``."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    micros = F.unix_micros(ts)
+    wall = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=(micros / F.lit(1_000_000)).cast("decimal(18,6)"))
     return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

@@ -1,61 +1,20 @@
 """The type allow-list: which value types each topic may carry.
 
-The allow-list is configuration, a handful of rows. When its size is
-within ``INLINE_LIMIT`` it is turned into a plain expression, so checking a
-record's type costs no join and no shuffle, on batches and streams alike.
-A larger list falls back to an ordinary left join, which Spark plans by
-size like any other.
+The list is joined to the records whatever its size; Spark broadcasts it while
+it is small.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INLINE_LIMIT = 10_000
-
 # Reasons a record's type header is refused.
 NO_TYPE = "no_type"
 WRONG_TOPIC = "wrong_topic"
 UNTRUSTED_TYPE = "untrusted_type"
 
 
-@dataclass(frozen=True)
-class AllowList:
-    """An allow-list small enough to inline, as (type_id, topic, entity)."""
-
-    rows: tuple[tuple[str, str | None, str], ...]
-
-    @classmethod
-    def collect(cls, trusted: DataFrame) -> "AllowList | None":
-        """Read the allow-list into the plan, or None when it is too large."""
-        if trusted.count() > INLINE_LIMIT:
-            return None
-        rows = trusted.select("type_id", "topic", "entity").collect()
-        return cls(tuple((r["type_id"], r["topic"], r["entity"]) for r in rows))
-
-    def entity(self, type_id: Column, topic: Column) -> Column:
-        """Entity allowed for this type on this topic, else null."""
-        out = F.lit(None).cast("string")
-        for tid, tp, ent in self.rows:
-            if tp is None:
-                continue
-            out = F.when((type_id == F.lit(tid)) & (topic == F.lit(tp)), F.lit(ent)).otherwise(out)
-        return out
-
-    def any_topic(self, type_id: Column) -> Column:
-        ids = sorted({tid for tid, _, _ in self.rows})
-        return type_id.isin(ids) if ids else F.lit(False)
-
-    def type_id_of(self, entity: str) -> str | None:
-        for tid, _, ent in self.rows:
-            if ent == entity:
-                return tid
-        return None
-
-
 def resolve_types(records: DataFrame, trusted: DataFrame, type_col: str = "type_id") -> DataFrame:
     """Add ``entity`` and ``type_reason`` for each record's type header.
 
@@ -63,36 +22,22 @@ def resolve_types(records: DataFrame, trusted: DataFrame, type_col: str = "type_
     ``type_reason`` is ``no_type`` (no header), ``wrong_topic`` (a trusted
     type sent to another topic) or ``untrusted_type``.
     """
-    allow = AllowList.collect(trusted)
-    tid = F.col(type_col)
-    if allow is not None:
-        entity = allow.entity(tid, F.col("topic"))
-        known = allow.any_topic(tid)
-        with_entity = records.withColumn("entity", entity).withColumn("_known_type", known)
-    else:
-        pairs = trusted.select(
-            F.col("type_id").alias("_tid"), F.col("topic").alias("_ttopic"), F.col("entity")
-        )
-        ids = trusted.select(F.col("type_id").alias("_kid")).distinct().withColumn("_known_type", F.lit(True))
-        with_entity = (
-            records.join(pairs, (tid == F.col("_tid")) & (F.col("topic") == F.col("_ttopic")), "left")
-            .drop("_tid", "_ttopic")
-            .join(ids, tid == F.col("_kid"), "left")
-            .drop("_kid")
-            .withColumn("_known_type", F.coalesce("_known_type", F.lit(False)))
-        )
+    topics = trusted.groupBy(F.col("type_id").alias("_type")).agg(
+        F.collect_list(F.struct(F.col("topic").alias("topic"), F.col("entity").alias("entity"))).alias("_allowed")
+    )
+    fitting = F.filter("_allowed", lambda a: a["topic"] == F.col("topic"))
+    known = records.join(topics, F.col(type_col) == F.col("_type"), "left").withColumn(
+        "entity", F.try_element_at(fitting, F.lit(1))["entity"]
+    )
     reason = (
         F.when(F.col("entity").isNotNull(), F.lit(None).cast("string"))
-        .when(tid.isNull(), F.lit(NO_TYPE))
-        .when(F.col("_known_type"), F.lit(WRONG_TOPIC))
+        .when(F.col(type_col).isNull(), F.lit(NO_TYPE))
+        .when(F.col("_type").isNotNull(), F.lit(WRONG_TOPIC))
         .otherwise(F.lit(UNTRUSTED_TYPE))
     )
-    return with_entity.withColumn("type_reason", reason).drop("_known_type")
+    return known.withColumn("type_reason", reason).drop("_type", "_allowed")
 
 
 def result_type_id(trusted: DataFrame, entity: str) -> Column:
-    """The type_id of ``entity`` as a literal column (null when absent)."""
-    allow = AllowList.collect(trusted)
-    if allow is None:
-        raise ValueError("type allow-list is too large to read into a plan")
-    return F.lit(allow.type_id_of(entity)).cast("string")
+    """The first type_id of ``entity`` as a literal column (null when absent)."""
+    return F.lit(trusted.where(F.col("entity") == entity).agg(F.min("type_id")).first()[0]).cast("string")

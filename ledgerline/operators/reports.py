@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.time import seconds_between, utc_day
 from ledgerline.operators.results import line_amount, latest_order_records
-from ledgerline.schemas import TOTAL
+from ledgerline.schemas import RECORD_ID, TOTAL
 
 
 def order_status_counts(results: DataFrame) -> DataFrame:
@@ -131,6 +131,20 @@ def deleted_orders(order_records: DataFrame) -> DataFrame:
     )
 
 
+def item_history(items: DataFrame) -> DataFrame:
+    """Versions of each item id in log order, and whether each differs from the one before."""
+    log_order = Window.partitionBy("orderItemId").orderBy(*RECORD_ID)
+    said = F.struct("orderId", "itemPrice", "itemQuantity")
+    before = F.lag(said).over(log_order)
+    change = F.when(F.col("version") == 1, "first").when(F.col("_said") == F.col("_before"), "resent").otherwise("changed")
+    numbered = items.select(
+        "*", F.row_number().over(log_order).alias("version"), said.alias("_said"), before.alias("_before")
+    )
+    return numbered.select(
+        "orderItemId", "version", *RECORD_ID, "timestamp", "orderId", "itemPrice", "itemQuantity", change.alias("change")
+    )
+
+
 def order_version_history(order_records: DataFrame) -> DataFrame:
     """Every valid version of every order, numbered in log order."""
     w = Window.partitionBy("order_id").orderBy("offset", "partition")

@@ -136,9 +136,9 @@ def conform_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected record of both logs, raw, with its reason."""
+    """Every rejected record of both logs, raw, with its reason, in a new quarantine table."""
     t = _tables(spark, data_dir)
-    return conform.quarantine_rejects(t.orders, t.items, t.trusted)
+    return _write(conform.quarantine_rejects(t.orders, t.items, t.trusted), new_work_dir(spark, "quarantine"))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,25 +147,26 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_decode_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid items, failing the whole job at the first rejected record.
+    """Valid items; fails before it returns any when a record is rejected."""
+    t = _tables(spark, data_dir)
+    checked = conform.conform_order_items(t.items, t.trusted)
+    bad = checked.where(F.col("reason").isNotNull()).orderBy(*RECORD_ID).select(*RECORD_ID, "reason").first()
+    if bad is not None:
+        raise ValueError(f"rejected record topic={bad.topic} partition={bad.partition} offset={bad.offset} reason={bad.reason}")
+    return checked.select(*RECORD_ID, "orderItemId", "orderId", "itemPrice", "itemQuantity")
+
 
-    The check is an expression inside the scan: the first task to meet a
-    bad record raises, the job aborts, and a write of this result leaves no
-    committed output.
+def order_item_history(spark: SparkSession, data_dir: str, item_id: str | None = None) -> DataFrame:
+    """Every valid record of every item id in log order: first, sent again or changed.
+
+    Reads the item log and its next landing as one log.
     """
     t = _tables(spark, data_dir)
-    checked = conform.conform_order_items(t.items, t.trusted)
-    failure = F.raise_error(
-        F.format_string(
-            "rejected record topic=%s partition=%d offset=%d reason=%s",
-            F.col("topic"),
-            F.col("partition"),
-            F.col("offset"),
-            F.col("reason"),
-        )
-    )
-    guarded = checked.withColumn("_ok", F.when(F.col("reason").isNull(), F.lit(True)).otherwise(failure))
-    return guarded.where(F.col("_ok")).select(*RECORD_ID, "orderItemId", "orderId", "itemPrice", "itemQuantity")
+    landed = t.items.unionByName(logs.read_log(spark, table_path(data_dir, f"{logs.ORDER_ITEM_LOG}_next")))
+    items = conform.valid_items(landed, t.trusted)
+    if item_id is not None:
+        items = items.where(F.col("orderItemId") == item_id)
+    return reports.item_history(items)
 
 
 def rekey_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +197,7 @@ def aggregate_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw order log read as a table: last value per key, null deletes."""
     t = _tables(spark, data_dir)
-    keyed = distinct_records(t.orders.where(F.col("key").isNotNull())).select(
+    keyed = t.orders.where(F.col("key").isNotNull()).select(
         F.col("key").cast("string").alias("key"), "value", "partition", "offset", "timestamp"
     )
     latest = results.latest_by_key(keyed, "key", ["value", "partition", "offset", "timestamp"], ["offset", "partition"])
@@ -206,8 +207,8 @@ def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest valid state of every order id, deleted ones removed."""
-    return results.current_orders(_orders(_tables(spark, data_dir)))
+    """Latest valid state of every order id, deleted ones removed, written as a table."""
+    return _write(results.current_orders(_orders(_tables(spark, data_dir))), new_work_dir(spark, "current-orders"))
 
 
 def order_results_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,13 +377,16 @@ def encode_results(res: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def print_order_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each final result as one ``order_id, json`` line, also written as text."""
+    """Each final result as one ``order_id, json`` line of a text file.
+
+    Returns the lines as written, with the order id that each begins with.
+    """
     t = _tables(spark, data_dir)
     enc = encode_results(results.order_results(_items(t), _orders(t)), t.trusted)
-    lines = enc.select(F.col("key").alias("order_id"), F.concat(F.col("key"), F.lit(", "), F.col("value")).alias("line"))
     out = new_work_dir(spark, "printed-results")
-    written = _write(lines, out)
-    return written
+    enc.select(F.concat(F.col("key"), F.lit(", "), F.col("value")).alias("line")).write.text(out)
+    written = spark.read.text(out).withColumnRenamed("value", "line")
+    return written.select(F.regexp_extract("line", r'(?s)^(.*?), \{"order":', 1).alias("order_id"), "line")
 
 
 def convert_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:

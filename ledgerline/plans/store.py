@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ledgerline.schemas import RESULT_COLUMNS
-from ledgerline.session import new_work_dir
+from ledgerline.session import new_work_dir, work_root
 
 BUCKETS = 64
 RESULT_SCHEMA_DDL = (
@@ -57,6 +57,14 @@ class ResultStore:
     def create(cls, spark: SparkSession, name: str = "order-results", **kw) -> "ResultStore":
         return cls(spark, new_work_dir(spark, name), **kw)
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str, **kw) -> "ResultStore":
+        """The table ``name`` of this working folder, which later runs find again."""
+        return cls(spark, f"{work_root(spark)}/tables/{name}", **kw)
+
+    def exists(self) -> bool:
+        return self.current_pointer()[0] is not None or self._committed_batches(-1) is not None
+
     # Writing
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
@@ -70,7 +78,10 @@ class ResultStore:
         return bucketed.hint("rebalance", "bucket")
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """Upsert one batch of rows; safe to repeat for the same batch id."""
+        """Upsert one batch of rows; a batch that readers already see is left as it is."""
+        seen = self._committed_batches(int(batch_id) - 1)
+        if seen is not None and not seen.where(F.col("batch") == int(batch_id)).isEmpty():
+            return
         path = f"{self.root}/batches/batch={batch_id}"
         self._bucketed(updates).write.mode("overwrite").partitionBy("bucket").parquet(path)
         marker = self.spark.createDataFrame([(int(batch_id),)], "batch long")
@@ -145,9 +156,7 @@ class ResultStore:
                 batches = None
             if batches is not None:
                 live = self._bucket_filter(batches, buckets).where(F.col("batch") > F.lit(through))
-                # The set of committed batch ids is small and bounded by the
-                # number of batches since the last compaction.
-                parts.append(live.join(F.broadcast(committed), "batch", "left_semi"))
+                parts.append(live.join(committed, "batch", "left_semi"))
         if not parts:
             return self._empty().drop("bucket")
         table = parts[0]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import conform
 from ledgerline.plans.store import RESULT_SCHEMA_DDL, ResultStore
 from ledgerline.session import new_work_dir
-from ledgerline.sources.logs import LogTables
+from ledgerline.sources.logs import ORDER_ITEM_LOG, LogTables
 from ledgerline.streaming import results as sr
 from ledgerline.streaming.runner import run_foreach_batch, run_to_files
 
@@ -25,11 +25,19 @@ AGGREGATE_ITEMS_DDL = (
 )
 ORDER_TOTALS_DDL = "order_id string, item_count bigint, quantity bigint, total_amount decimal(38,2)"
 LATEST_ORDERS_DDL = "order_id string, status string, offset bigint, timestamp timestamp, is_delete boolean"
+REASON_COUNTS_DDL = "id string, topic string, reason string, records bigint, first_time timestamp, last_time timestamp"
 QUARANTINE_DDL = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, reason string"
 
 
-def _streams(spark: SparkSession, data_dir: str, max_files: int | None = None) -> LogTables:
-    return LogTables.load_streams(spark, data_dir, max_files)
+def _streams(spark: SparkSession, data_dir: str) -> LogTables:
+    return LogTables.load_streams(spark, data_dir)
+
+
+def open_store(spark: SparkSession, job: str, table: str | None, schema_ddl: str = RESULT_SCHEMA_DDL) -> ResultStore:
+    """The named table, which a later run resumes, or a new one for this run alone."""
+    if table:
+        return ResultStore.named(spark, table, schema_ddl=schema_ddl)
+    return ResultStore.create(spark, job, schema_ddl=schema_ddl)
 
 
 def keep_in_store(updates: DataFrame, store: ResultStore, checkpoint: str | None = None) -> ResultStore:
@@ -44,59 +52,85 @@ def order_result_stream(t: LogTables) -> DataFrame:
     return sr.order_result_updates(items, orders)
 
 
-def stream_order_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Second goal as a stream: the last update of every order's result."""
-    store = ResultStore.create(spark, "stream-order-results")
+def _write_rejects(t: LogTables, out: str) -> DataFrame:
+    rejected = sr.stream_rejects(t.orders, conform.check_orders, t.trusted).unionByName(
+        sr.stream_rejects(t.items, conform.check_items, t.trusted)
+    )
+    run_to_files(rejected, f"{out}/table", f"{out}/checkpoint", partition_by=["topic"])
+    return t.trusted.sparkSession.read.schema(QUARANTINE_DDL).parquet(f"{out}/table").select(
+        "topic", "partition", "offset", "timestamp", "key", "value", "reason"
+    )
+
+
+def stream_order_results(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Second goal as a stream: the last update of every order's result.
+
+    Rejected records go to ``rejects`` in the table's folder, with a reason.
+    """
+    store = open_store(spark, "stream-order-results", table)
     keep_in_store(order_result_stream(_streams(spark, data_dir)), store)
+    _write_rejects(_streams(spark, data_dir), f"{store.root}/rejects")
     return store.read()
 
 
-def materialize_order_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed results kept as a durable table keyed by order id."""
-    store = ResultStore.create(spark, "order-results-table")
-    keep_in_store(order_result_stream(_streams(spark, data_dir)), store)
+def materialize_order_results(
+    spark: SparkSession, data_dir: str, table: str | None = None, item_log: str = ORDER_ITEM_LOG
+) -> DataFrame:
+    """The streamed results kept as a durable table keyed by order id.
+
+    A run with the name of an existing table takes in only what landed since.
+    """
+    store = open_store(spark, "order-results-table", table)
+    keep_in_store(order_result_stream(LogTables.load_streams(spark, data_dir, item_log=item_log)), store)
     return store.read()
 
 
-def stream_aggregate_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_aggregate_items(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """First goal as a stream: the last update of every order's items and total."""
     t = _streams(spark, data_dir)
-    store = ResultStore.create(spark, "stream-aggregate-items", schema_ddl=AGGREGATE_ITEMS_DDL)
+    store = open_store(spark, "stream-aggregate-items", table, AGGREGATE_ITEMS_DDL)
     keep_in_store(sr.aggregate_item_updates(sr.stream_valid_items(t.items, t.trusted)), store)
     return store.read()
 
 
-def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_totals(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Order totals kept current over the item stream with constant state."""
     t = _streams(spark, data_dir)
-    store = ResultStore.create(spark, "stream-order-totals", schema_ddl=ORDER_TOTALS_DDL)
+    store = open_store(spark, "stream-order-totals", table, ORDER_TOTALS_DDL)
     keep_in_store(sr.order_total_updates(sr.stream_valid_items(t.items, t.trusted)), store)
     return store.read()
 
 
-def stream_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_orders(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The current order table kept up to date from the order stream."""
     t = _streams(spark, data_dir)
-    store = ResultStore.create(spark, "stream-latest-orders", schema_ddl=LATEST_ORDERS_DDL)
+    store = open_store(spark, "stream-latest-orders", table, LATEST_ORDERS_DDL)
     keep_in_store(sr.latest_order_updates(sr.stream_valid_orders(t.orders, t.trusted)), store)
     return store.read().where(~F.col("is_delete")).drop("is_delete")
 
 
-def stream_quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarantine_rejects(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Rejected records of both log streams appended to a quarantine table.
 
     The file sink commits each micro-batch once through its metadata log,
     so a retried or restarted batch adds no second copy.
     """
+    return _write_rejects(_streams(spark, data_dir), open_store(spark, "quarantine", table).root)
+
+
+def stream_reject_reason_counts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Rejected records per topic and reason, kept current over both log streams."""
     t = _streams(spark, data_dir)
     rejected = sr.stream_rejects(t.orders, conform.check_orders, t.trusted).unionByName(
         sr.stream_rejects(t.items, conform.check_items, t.trusted)
     )
-    out = new_work_dir(spark, "quarantine")
-    run_to_files(rejected, f"{out}/table", f"{out}/checkpoint", partition_by=["topic"])
-    return spark.read.schema(QUARANTINE_DDL).parquet(f"{out}/table").select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "reason"
+    counts = rejected.groupBy("topic", "reason").agg(
+        F.count("*").alias("records"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")
     )
+    store = open_store(spark, "reject-reasons", table, REASON_COUNTS_DDL)
+    # The store keeps one row per first column, so topic and reason form one key.
+    keep_in_store(counts.select(F.to_json(F.struct("topic", "reason")).alias("id"), "*"), store)
+    return store.read().drop("id")
 
 
 def read_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,18 +191,16 @@ def join_item_order_streams(spark: SparkSession, data_dir: str, bound_seconds: i
     return spark.read.parquet(f"{out}/table")
 
 
-def process_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def process_keyed_state(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Per order: items seen and latest status, kept in named persistent stores.
 
-    Keyed user state needs the RocksDB state store; it is selected for
-    this session before the query starts and recorded in its checkpoint.
+    With the name of an existing table, the stores go on from its last run.
     """
-    from ledgerline.streaming.keyed_state import OUTPUT_DDL, ROCKSDB_PROVIDER, keyed_events
+    from ledgerline.streaming.keyed_state import OUTPUT_DDL, keyed_events
     from ledgerline.streaming.keyed_state import process_keyed_state as run_stores
 
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     t = _streams(spark, data_dir)
     events = keyed_events(sr.stream_valid_items(t.items, t.trusted), sr.stream_valid_orders(t.orders, t.trusted))
-    store = ResultStore.create(spark, "keyed-state", schema_ddl=OUTPUT_DDL)
+    store = open_store(spark, "keyed-state", table, OUTPUT_DDL)
     keep_in_store(run_stores(events), store)
     return store.read()

@@ -36,6 +36,9 @@ LOOKUP_REQUESTS = T.StructType(
 ORDER_LOG = "order_log"
 ORDER_ITEM_LOG = "order_item_log"
 
+# Files that one micro-batch reads at most from each log.
+FILES_PER_BATCH = 512
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
@@ -47,16 +50,15 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
-def read_log_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Read log ``name`` under ``data_dir`` as a stream from its first record.
 
-    The stream source watches the directory and picks up ``<name>.parquet``
-    and any later files named ``<name>*.parquet`` as new data.
+    The stream takes in ``<name>.parquet`` and later landings
+    ``<name>-*.parquet``, each a file or a folder of part files. ``name`` may
+    hold further alternatives, as in ``{log,log_next}``.
     """
-    reader = spark.readStream.schema(ENVELOPE).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    reader = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", max_files)
+    return reader.parquet(os.path.join(data_dir, name + "{,-*}.parquet"))
 
 
 def read_trusted_types(spark: SparkSession, path: str) -> DataFrame:
@@ -78,16 +80,18 @@ class LogTables:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "LogTables":
         return cls(
-            orders=spread(read_log(spark, table_path(data_dir, ORDER_LOG))),
-            items=spread(read_log(spark, table_path(data_dir, ORDER_ITEM_LOG))),
+            orders=read_log(spark, table_path(data_dir, ORDER_LOG)),
+            items=read_log(spark, table_path(data_dir, ORDER_ITEM_LOG)),
             trusted=read_trusted_types(spark, table_path(data_dir, "trusted_types")),
         )
 
     @classmethod
-    def load_streams(cls, spark: SparkSession, data_dir: str, max_files: int | None = None) -> "LogTables":
+    def load_streams(
+        cls, spark: SparkSession, data_dir: str, max_files: int = FILES_PER_BATCH, item_log: str = ORDER_ITEM_LOG
+    ) -> "LogTables":
         return cls(
             orders=read_log_stream(spark, data_dir, ORDER_LOG, max_files),
-            items=read_log_stream(spark, data_dir, ORDER_ITEM_LOG, max_files),
+            items=read_log_stream(spark, data_dir, item_log, max_files),
             trusted=read_trusted_types(spark, table_path(data_dir, "trusted_types")),
         )
 
@@ -121,22 +125,6 @@ def stream_distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
-def spread(log: DataFrame) -> DataFrame:
-    """Give a batch scan at least one partition per core.
-
-    Large inputs already split into many more partitions than cores and are
-    left alone; a small log stored in a few row groups would otherwise
-    validate on a few cores.
-    """
-    if log.isStreaming:
-        return log
-    spark = log.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() < cores:
-        return log.repartition(cores)
-    return log
-
-
 def scan_topic(log: DataFrame) -> DataFrame:
     """Decode a log into text key, text value, record time and type header.
 

@@ -7,9 +7,8 @@ compete for the latest state by (offset, partition). Whichever arrives
 first, a change on either log updates its order and the update is emitted
 in that micro-batch.
 
-Exact copies of a record are dropped with state bounded by a watermark on
-record time: a record id is remembered for the lateness allowance, which
-must exceed how late any record lands.
+Exact copies of a record are dropped by record id, however late they land. The
+ids seen stay in the state store, which keeps them on disk.
 """
 
 from __future__ import annotations
@@ -20,34 +19,28 @@ from pyspark.sql import functions as F
 from ledgerline.operators.conform import check_items, check_orders, item_struct
 from ledgerline.operators.results import line_amount
 from ledgerline.schemas import ORDER, ORDER_ITEM, RECORD_ID, TOTAL
+from ledgerline.sources.logs import distinct_records
 
-# How late a record may land, in record time, and still be counted.
-LATENESS_ALLOWANCE = "48 hours"
 
-
-def _stream_distinct(records: DataFrame, allowance: str) -> DataFrame:
-    return records.withWatermark("timestamp", allowance).dropDuplicatesWithinWatermark(RECORD_ID)
-
-
-def stream_valid_items(items: DataFrame, trusted: DataFrame, allowance: str = LATENESS_ALLOWANCE) -> DataFrame:
+def stream_valid_items(items: DataFrame, trusted: DataFrame) -> DataFrame:
     """Valid item records of a log stream, each record once."""
     valid = check_items(items, trusted).where(F.col("reason").isNull())
     cols = [*RECORD_ID, "timestamp", "orderItemId", "orderId", "itemPrice", "itemQuantity"]
-    return _stream_distinct(valid.select(*cols), allowance)
+    return distinct_records(valid.select(*cols))
 
 
-def stream_valid_orders(orders: DataFrame, trusted: DataFrame, allowance: str = LATENESS_ALLOWANCE) -> DataFrame:
+def stream_valid_orders(orders: DataFrame, trusted: DataFrame) -> DataFrame:
     """Valid order records and deletes of a log stream, each record once."""
     valid = check_orders(orders, trusted).where(F.col("reason").isNull())
     cols = [*RECORD_ID, "timestamp", "order_id", "status", "is_delete"]
-    return _stream_distinct(valid.select(*cols), allowance)
+    return distinct_records(valid.select(*cols))
 
 
-def stream_rejects(log: DataFrame, checker, trusted: DataFrame, allowance: str = LATENESS_ALLOWANCE) -> DataFrame:
+def stream_rejects(log: DataFrame, checker, trusted: DataFrame) -> DataFrame:
     """Rejected records of a log stream with raw bytes and reason, once each."""
     rejected = checker(log, trusted).where(F.col("reason").isNotNull())
     cols = [*RECORD_ID, "timestamp", "key", "value", "reason"]
-    return _stream_distinct(rejected.select(*cols), allowance)
+    return distinct_records(rejected.select(*cols))
 
 
 def _item_events(items: DataFrame) -> DataFrame:

@@ -11,7 +11,24 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_with_disk_state(writer: DataStreamWriter, session, path: str | None = None) -> StreamingQuery:
+    """Start a query whose state lives in RocksDB, on disk instead of in memory.
+
+    A query takes the setting over when it starts; the session's own is then
+    put back.
+    """
+    before = session.conf.get(STATE_STORE)
+    session.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start(path)
+    finally:
+        session.conf.set(STATE_STORE, before)
 
 
 def run_foreach_batch(
@@ -32,7 +49,7 @@ def run_foreach_batch(
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    query = start_with_disk_state(writer, updates.sparkSession)
     if available_now:
         query.awaitTermination()
     return query
@@ -52,7 +69,7 @@ def run_to_files(
         writer = writer.partitionBy(*partition_by)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start(path)
+    query = start_with_disk_state(writer, rows.sparkSession, path)
     if available_now:
         query.awaitTermination()
     return query
