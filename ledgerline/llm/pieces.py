@@ -15,6 +15,7 @@ so it meets the segmentations in order of their score.
 from __future__ import annotations
 
 import heapq
+import itertools
 import os
 
 import numpy as np
@@ -159,15 +160,21 @@ class Vocabulary:
         for end in range(1, len(word) + 1):
             ahead[end] = max((ahead[s] + score for s, _, score in arriving[end]), default=-FAR)
         found: list[tuple[float, tuple[int, ...]]] = []
-        queue = [(-ahead[-1], len(word), (), 0.0)]
+        # Of equal scores the path nearest to the start goes on, so one of them ends soon.
+        order = itertools.count()
+        queue = [(-ahead[-1], len(word), 0, None, 0.0)]
         while queue and len(found) < n:
-            _, place, ids, behind = heapq.heappop(queue)
+            _, place, _, path, behind = heapq.heappop(queue)
             if place == 0:
-                found.append((behind, ids))
+                ids = []
+                while path:
+                    i, path = path
+                    ids.append(i)
+                found.append((behind, tuple(ids)))
                 continue
             for start, i, score in arriving[place]:
                 if ahead[start] > -FAR / 2:
-                    heapq.heappush(queue, (-(ahead[start] + score + behind), start, (i, *ids), score + behind))
+                    heapq.heappush(queue, (-(ahead[start] + score + behind), start, next(order), (i, path), score + behind))
         return found
 
 
