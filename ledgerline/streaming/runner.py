@@ -10,25 +10,43 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start_with_disk_state(writer: DataStreamWriter, session, path: str | None = None) -> StreamingQuery:
+def _state_partitions(session: SparkSession) -> int:
+    """How many parts a new stream's state has, each with a store that every batch commits.
+
+    The session's number of shuffle partitions if one was set, else the number
+    of cores: Spark's fixed default is far too many stores for a small machine
+    and too few for a large cluster. A checkpoint keeps the number it began with.
+    """
+    own = session.conf.getAll.get(PARTITIONS)
+    return int(own) if own else session.sparkContext.defaultParallelism
+
+
+def start_with_disk_state(writer: DataStreamWriter, session: SparkSession, path: str | None = None) -> StreamingQuery:
     """Start a query whose state lives in RocksDB, on disk instead of in memory.
 
-    A query takes the setting over when it starts; the session's own is then
+    A query takes its settings over when it starts; the session's own are then
     put back.
     """
-    before = session.conf.get(STATE_STORE)
-    session.conf.set(STATE_STORE, ROCKSDB)
+    wanted = {STATE_STORE: ROCKSDB, PARTITIONS: str(_state_partitions(session))}
+    before = {name: session.conf.getAll.get(name) for name in wanted}
+    for name, value in wanted.items():
+        session.conf.set(name, value)
     try:
         return writer.start(path)
     finally:
-        session.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                session.conf.unset(name)
+            else:
+                session.conf.set(name, value)
 
 
 def run_foreach_batch(
