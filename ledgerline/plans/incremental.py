@@ -1,115 +1,66 @@
-"""Merging a new slice of both logs into an existing result table.
+"""Merging new slices of both logs into an existing result table.
 
-The table keeps three parts per version: the results, the latest valid
-order record per order id (with its offset, since a slice cut by time may
-hold an older offset than the table), and the ids of every record merged
-so far. A merge applies only records not merged before, so repeating a
-slice changes nothing; rows of orders the slice does not touch are copied
-unchanged; a version becomes current only once completely written.
+A merge adds to three parts under the table's folder::
 
-Items are events, so merging is additive: lists concatenate, counts and
-totals add. The latest order record is the greater (offset, partition) of
-the table's and the slice's.
+    items/batch=<id>/     typed item records that no earlier merge held
+    orders/batch=<id>/    the same for order records and deletes
+    results/              the result store, with one batch of touched orders
+
+Only orders that the slice's new records name are computed again, from all of
+their typed records, and written as a batch of upserts; files of other orders
+stay as they are. Records count from the moment the result batch is committed,
+so a merge that dies halfway leaves nothing behind that readers or the next
+merge would see, and merging a slice again changes nothing.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.operators.conform import valid_items, valid_order_records
-from ledgerline.operators.results import item_results, latest_order_records
-from ledgerline.plans.serving import TableRegistry
-from ledgerline.schemas import RECORD_ID, RESULT_COLUMNS, TOTAL
+from ledgerline.operators.results import order_results
+from ledgerline.plans.store import ResultStore
+from ledgerline.schemas import RECORD_ID
 
-RESULTS = "results"
-ORDER_STATE = "order_state"
-MERGED = "merged_records"
+ITEMS, ORDERS = "items", "orders"
 
 
 class IncrementalResults:
-    """A result table that accepts slices of the logs as upserts."""
+    """A result table that accepts slices of the logs as upserts; one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.registry = TableRegistry(spark, f"{self.root}/registry")
-
-    def _version_dir(self) -> str | None:
-        return self.registry.location("current")
+        self.results = ResultStore(spark, f"{self.root}/results")
 
-    def read(self, part: str = RESULTS) -> DataFrame:
-        location = self._version_dir()
-        if location is None:
-            raise ValueError(f"no table at {self.root}")
-        return self.spark.read.parquet(f"{location}/{part}")
+    def read(self) -> DataFrame:
+        return self.results.read()
 
-    def _publish(self, results: DataFrame, order_state: DataFrame, merged: DataFrame) -> DataFrame:
-        versions = self.registry._versions("current")
-        top = versions.agg(F.max("version")).first()[0] if versions is not None else None
-        location = f"{self.root}/v{(top or 0) + 1}"
-        results.select(*RESULT_COLUMNS).write.mode("errorifexists").parquet(f"{location}/{RESULTS}")
-        order_state.write.mode("errorifexists").parquet(f"{location}/{ORDER_STATE}")
-        merged.write.mode("errorifexists").parquet(f"{location}/{MERGED}")
-        self.registry.publish("current", location)
-        return self.read()
-
-    def initialize(self, orders_log: DataFrame, items_log: DataFrame, trusted: DataFrame) -> DataFrame:
-        """Build the first version from complete logs."""
-        items = valid_items(items_log, trusted)
-        orders = valid_order_records(orders_log, trusted)
-        state = latest_order_records(orders)
-        results = _with_status(item_results(items), state)
-        merged = items.select(*RECORD_ID).unionByName(orders.select(*RECORD_ID))
-        return self._publish(results, state, merged)
+    def _merged(self, kind: str, schema: StructType) -> DataFrame:
+        """Typed records of all committed merges."""
+        dated = StructType([*schema.fields, StructField("batch", LongType())])
+        kept = self.spark.read.schema(dated).parquet(f"{self.root}/{kind}")
+        return self.results.only_committed(kept).select(*schema.names)
 
     def merge(self, orders_log: DataFrame, items_log: DataFrame, trusted: DataFrame) -> DataFrame:
-        """Upsert the orders that a slice of the logs touches."""
-        merged = self.read(MERGED)
-        items = valid_items(items_log, trusted).join(merged, RECORD_ID, "left_anti")
-        orders = valid_order_records(orders_log, trusted).join(merged, RECORD_ID, "left_anti")
-
-        item_delta = item_results(items)
-        order_delta = latest_order_records(orders)
-        state = self.read(ORDER_STATE)
-        results = self.read(RESULTS)
-
-        touched_orders = order_delta.select("order_id")
-        touched = item_delta.select("order_id").unionByName(touched_orders).distinct()
-
-        kept_state = state.join(touched_orders, "order_id", "left_anti")
-        ordering = F.struct("offset", "partition")
-        payload = F.struct("status", "is_delete", "partition", "offset", "timestamp")
-        changed_state = (
-            state.join(touched_orders, "order_id", "left_semi")
-            .unionByName(order_delta)
-            .groupBy("order_id")
-            .agg(F.max_by(payload, ordering).alias("_l"))
-            .select("order_id", "_l.*")
-        )
-        new_state = kept_state.unionByName(changed_state)
-
-        before = results.join(touched, "order_id", "left_semi").alias("r")
-        delta = item_delta.alias("d")
-        combined = before.join(delta, "order_id", "full_outer").select(
-            "order_id",
-            F.array_sort(
-                F.concat(F.coalesce(F.col("r.items"), F.array()), F.coalesce(F.col("d.items"), F.array()))
-            ).alias("items"),
-            (F.coalesce(F.col("r.item_count"), F.lit(0)) + F.coalesce(F.col("d.item_count"), F.lit(0))).alias(
-                "item_count"
-            ),
-            (F.coalesce(F.col("r.total_amount"), F.lit(0)) + F.coalesce(F.col("d.total_amount"), F.lit(0)))
-            .cast(TOTAL)
-            .alias("total_amount"),
-        )
-        touched_rows = _with_status(combined, new_state.join(touched, "order_id", "left_semi"))
-        untouched = results.join(touched, "order_id", "left_anti")
-        new_results = untouched.unionByName(touched_rows.select(*RESULT_COLUMNS))
-        new_merged = merged.unionByName(items.select(*RECORD_ID)).unionByName(orders.select(*RECORD_ID))
-        return self._publish(new_results, new_state, new_merged)
-
-
-def _with_status(per_order: DataFrame, state: DataFrame) -> DataFrame:
-    status = state.select("order_id", F.when(~F.col("is_delete"), F.col("status")).alias("status"))
-    return per_order.join(status, "order_id", "left").select(*RESULT_COLUMNS)
+        """Upsert the orders that a slice of the logs touches; the first slice begins the table."""
+        batch = time.time_ns() // 1000  # never used before, so no folder is written twice
+        begun = self.results.exists()
+        new, whole = {}, {}
+        for kind, records in ((ITEMS, valid_items(items_log, trusted)), (ORDERS, valid_order_records(orders_log, trusted))):
+            schema = records.schema
+            if begun:
+                records = records.join(self._merged(kind, schema).select(*RECORD_ID), RECORD_ID, "left_anti").select(*schema.names)
+            path = f"{self.root}/{kind}/batch={batch}"
+            records.write.parquet(path)
+            new[kind] = self.spark.read.schema(schema).parquet(path)
+            whole[kind] = new[kind].unionByName(self._merged(kind, schema)) if begun else new[kind]
+        touched = new[ITEMS].select("orderId").union(new[ORDERS].select("order_id")).distinct()
+        if not touched.isEmpty():
+            items = whole[ITEMS].join(touched, "orderId", "left_semi")
+            orders = whole[ORDERS].join(touched.withColumnRenamed("orderId", "order_id"), "order_id", "left_semi")
+            self.results.write_batch(order_results(items, orders), batch)
+        return self.read()

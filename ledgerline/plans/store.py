@@ -133,6 +133,11 @@ class ResultStore:
             return None
         return commits.where(F.col("batch") > after).select("batch").distinct()
 
+    def only_committed(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose column ``batch`` names a batch that readers see."""
+        committed = self._committed_batches(-1)
+        return rows.limit(0) if committed is None else rows.join(committed, "batch", "left_semi")
+
     def _bucket_filter(self, df: DataFrame, buckets: list[int] | None) -> DataFrame:
         return df if buckets is None else df.where(F.col("bucket").isin(buckets))
 
