@@ -164,15 +164,15 @@ def _aggregation_operator(spark: SparkSession, checkpoint: str) -> int:
 
 
 def join_items_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arriving valid item with its order's current status, appended."""
-    from ledgerline.operators.conform import valid_order_records
-    from ledgerline.operators.results import current_orders
+    """Each arriving valid item with its order's current status, appended.
+
+    The order table is written once, so a micro-batch reads that and not the order log.
+    """
+    from ledgerline.plans.batch import current_orders
     from ledgerline.streaming.joins import items_with_order_table
 
     t = _streams(spark, data_dir)
-    batch_tables = LogTables.load(spark, data_dir)
-    current = current_orders(valid_order_records(batch_tables.orders, batch_tables.trusted))
-    joined = items_with_order_table(sr.stream_valid_items(t.items, t.trusted), current)
+    joined = items_with_order_table(sr.stream_valid_items(t.items, t.trusted), current_orders(spark, data_dir))
     out = new_work_dir(spark, "items-with-orders")
     run_to_files(joined, f"{out}/table", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/table")
@@ -196,11 +196,10 @@ def process_keyed_state(spark: SparkSession, data_dir: str, table: str | None =
 
     With the name of an existing table, the stores go on from its last run.
     """
-    from ledgerline.streaming.keyed_state import OUTPUT_DDL, keyed_events
-    from ledgerline.streaming.keyed_state import process_keyed_state as run_stores
+    from ledgerline.streaming.keyed_state import ORDER_STORES, OUTPUT_DDL, keyed_events, order_stores, process_by_key
 
     t = _streams(spark, data_dir)
     events = keyed_events(sr.stream_valid_items(t.items, t.trusted), sr.stream_valid_orders(t.orders, t.trusted))
     store = open_store(spark, "keyed-state", table, OUTPUT_DDL)
-    keep_in_store(run_stores(events), store)
+    keep_in_store(process_by_key(events, "order_id", order_stores, ORDER_STORES, OUTPUT_DDL), store)
     return store.read()

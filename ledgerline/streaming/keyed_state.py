@@ -1,10 +1,12 @@
-"""A per-order user function with two named, typed, persistent stores.
+"""A user's function per key, with named, typed stores that persist.
 
-Valid items and valid order records arrive as one event stream grouped by
-order id. The processor keeps ``items_seen`` (a counter) and
-``last_status`` (the status of the highest-offset valid order record, with
-that offset; a later delete clears it). Both stores live in the streaming
-checkpoint, so they survive a stop and restart, and neither depends on the
+``process_by_key`` calls the function once per key and micro-batch with the
+key's new rows and its stores. The stores live in the streaming checkpoint, so
+they survive a stop and restart.
+
+``order_stores`` is such a function. Per order id it keeps ``items_seen`` (a
+counter) and ``last_status`` (the status of the highest-offset valid order
+record, with that offset; a later delete clears it). Neither depends on the
 order in which the two logs interleave.
 """
 
@@ -12,7 +14,7 @@ from __future__ import annotations
 
 import sys
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -20,39 +22,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+# A store's value is a tuple of its columns, or None while it is empty.
+Stores = dict[str, tuple | None]
+KeyedFn = Callable[[tuple, Iterator[pd.DataFrame], Stores], pd.DataFrame]
+
+ORDER_STORES = {
+    "items_seen": "count long",
+    "last_status": "status string, offset long, partition int, is_delete boolean",
+}
 OUTPUT_DDL = "order_id string, items_seen bigint, last_status string"
 
 
-class OrderStores(StatefulProcessor):
-    """Counts items and tracks the latest order status per order id."""
+class _KeyedFunction(StatefulProcessor):
+    """Hands a function the values of its stores and keeps what it leaves in them."""
+
+    def __init__(self, function: KeyedFn, stores: dict[str, str]) -> None:
+        self.function, self.stores = function, stores
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.items_seen = handle.getValueState("items_seen", "count long")
-        self.last_status = handle.getValueState(
-            "last_status", "status string, offset long, partition int, is_delete boolean"
-        )
+        self.kept = {name: handle.getValueState(name, ddl) for name, ddl in self.stores.items()}
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        count = int(self.items_seen.get()[0]) if self.items_seen.exists() else 0
-        best = self.last_status.get() if self.last_status.exists() else None
-        for pdf in rows:
-            count += int((pdf["kind"] == "item").sum())
-            orders = pdf[pdf["kind"] == "order"]
-            if len(orders):
-                top = orders.sort_values(["offset", "partition"]).iloc[-1]
-                candidate = (top["status"], int(top["offset"]), int(top["partition"]), bool(top["is_delete"]))
-                if best is None or (candidate[1], candidate[2]) > (int(best[1]), int(best[2])):
-                    best = candidate
-        self.items_seen.update((count,))
-        if best is not None:
-            self.last_status.update(tuple(best))
-        status = None if best is None or best[3] else best[0]
-        yield pd.DataFrame({"order_id": [key[0]], "items_seen": [count], "last_status": [status]})
+        values = {name: tuple(kept.get()) if kept.exists() else None for name, kept in self.kept.items()}
+        before = dict(values)
+        yield self.function(key, rows, values)
+        for name, kept in self.kept.items():
+            if values[name] is None:
+                kept.clear()
+            elif values[name] != before[name]:
+                kept.update(values[name])
 
     def close(self) -> None:
         pass
 
 
+def process_by_key(events: DataFrame, key: str, function: KeyedFn, stores: dict[str, str], output_ddl: str) -> DataFrame:
+    """Run ``function(key, rows, stores)`` for every key of a stream with new rows.
+
+    ``stores`` maps store names to the DDL of their values. The function changes
+    the dict of values it is given; None empties a store. It returns the rows to
+    emit, which have the columns of ``output_ddl``.
+    """
+    return events.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=_KeyedFunction(function, stores),
+        outputStructType=output_ddl,
+        outputMode="Update",
+        timeMode="None",
+    )
+
+
+def order_stores(key: tuple, rows: Iterator[pd.DataFrame], stores: Stores) -> pd.DataFrame:
+    """Counts an order's items and tracks its latest status."""
+    count = int(stores["items_seen"][0]) if stores["items_seen"] else 0
+    best = stores["last_status"]
+    for batch in rows:
+        count += int((batch["kind"] == "item").sum())
+        orders = batch[batch["kind"] == "order"]
+        if len(orders):
+            top = orders.sort_values(["offset", "partition"]).iloc[-1]
+            candidate = (top["status"], int(top["offset"]), int(top["partition"]), bool(top["is_delete"]))
+            if best is None or candidate[1:3] > tuple(best[1:3]):
+                best = candidate
+    stores["items_seen"], stores["last_status"] = (count,), best
+    status = None if best is None or best[3] else best[0]
+    return pd.DataFrame({"order_id": [key[0]], "items_seen": [count], "last_status": [status]})
+
+
 def keyed_events(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Valid items and order records as one stream of events per order id."""
     item_events = items.select(
@@ -74,16 +109,6 @@ def keyed_events(items: DataFrame, orders: DataFrame) -> DataFrame:
     return item_events.unionByName(order_events)
 
 
-def process_keyed_state(events: DataFrame) -> DataFrame:
-    """Run :class:`OrderStores` per order id; emits the stores after each batch."""
-    return events.groupBy("order_id").transformWithStateInPandas(
-        statefulProcessor=OrderStores(),
-        outputStructType=OUTPUT_DDL,
-        outputMode="Update",
-        timeMode="None",
-    )
-
-
 # Worker code of this module travels with the task, so Python workers need
 # not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
