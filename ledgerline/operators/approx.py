@@ -1,20 +1,13 @@
 """Approximate order statistics with bounded memory.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-use the Greenwald-Khanna summaries of ``percentile_approx``; both merge
-partial sketches across tasks. Heavy hitters use a Misra-Gries summary per
-task, merged by summing counters: with ``k`` counters per task every
-estimate is at most ``n / k`` below its true count and never above it.
+Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles the
+Greenwald-Khanna summaries of ``percentile_approx``, and heavy hitters the
+frequent-items sketch of ``approx_top_k``. All merge partial sketches across
+tasks, so one pass over the rows is enough.
 """
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +17,8 @@ from ledgerline.functions.time import utc_day
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most rows / accuracy.
 QUANTILE_ACCURACY = 100_000
+# Keys that a frequent-items sketch tracks; counts are off by at most 4 / TRACKED of all rows.
+TRACKED = 10_000
 
 
 def approx_distinct_orders(items: DataFrame) -> DataFrame:
@@ -43,46 +38,16 @@ def approx_quantiles(values: DataFrame, column: str, probabilities: list[float])
     )
 
 
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            ids = batch["key"]
-            seen += len(ids)
-            counters = counters.add(ids.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                # Misra-Gries step: take the (k+1)-th largest count off every
-                # counter and keep only those still positive.
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"key": counters.index.astype(object), "count": counters.values.astype("int64")})
-        total = pd.DataFrame({"key": [None], "count": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarize
-
-
-def heavy_hitters(keys: DataFrame, key: str, share: float, counters: int = 2000) -> DataFrame:
+def heavy_hitters(keys: DataFrame, key: str, share: float) -> DataFrame:
     """Keys holding at least ``share`` of the rows, with estimated counts.
 
-    One pass over ``keys``: each task keeps at most ``counters`` counters.
-    Summed counters underestimate a key by at most ``rows / counters``, so
-    reporting keys with an estimate of at least ``share - 1/counters`` of
-    the rows finds every key at ``share`` and none below
-    ``share - 1/counters``.
+    Finds every key at ``share`` and none more than twice the sketch's error below it.
     """
-    summaries = keys.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        _misra_gries(counters), "key string, count long"
-    )
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("count"))
-    rows = merged.where(F.col("key").isNull()).agg(F.sum("count")).scalar()
-    floor = (F.lit(share) - F.lit(1.0 / counters)) * rows
-    return merged.where(F.col("key").isNotNull() & (F.col("count") >= floor)).select(
-        F.col("key").alias(key), F.col("count").cast("double").alias("est_items")
+    error = 4 / TRACKED
+    most = int(1 / (share - 2 * error)) + 1  # no more keys can reach the threshold
+    sketched = keys.agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(`{key}`, {most}, {TRACKED})").alias("top"))
+    return (
+        sketched.select("rows", F.explode("top").alias("one"))
+        .where(F.col("one.item").isNotNull() & (F.col("one.count") >= F.lit(share - error) * F.col("rows")))
+        .select(F.col("one.item").alias(key), F.col("one.count").cast("double").alias("est_items"))
     )
-
-
-# Worker code of this module travels with the task, so Python workers need
-# not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,10 +1,9 @@
-"""User functions over records: per record, and per key with named stores.
+"""User functions over records.
 
-``RecordProcessor`` runs a Python function on every record with its key,
-value and context, through ``mapInPandas`` in Arrow batches; an optional
-init hook runs once per task before its first record. ``KeyedProcessor``
-runs a function per key with named, typed stores that persist in the
-streaming checkpoint, via ``transformWithStateInPandas``.
+``process_each`` runs a Python function on every record with its key, value and
+context, through ``mapInPandas`` in Arrow batches; an optional init hook runs
+once per task before its first record. Functions per key with stores of their
+own are in ``ledgerline.streaming.keyed_state``.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from __future__ import annotations
 import sys
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
 from typing import Any
 
 import pandas as pd
@@ -29,62 +27,30 @@ ProcessFn = Callable[[Any, Any, dict], Iterable[tuple[Any, Any]]]
 InitFn = Callable[[dict], None]
 
 
-@dataclass
-class RecordProcessor:
-    """A per-record user function with an optional per-task init hook."""
+def process_each(records: DataFrame, process: ProcessFn | None, init: InitFn | None = None) -> DataFrame:
+    """What ``process`` yields for each of ``records`` (key, value text plus context columns).
 
-    process: ProcessFn
-    init: InitFn | None = None
+    Fails before any record is read if there is no function to run.
+    """
+    if process is None:
+        raise ValueError("records need a process function")
 
-    def apply(self, records: DataFrame) -> DataFrame:
-        """Run over ``records`` (key, value text plus context columns)."""
-        process, init = self.process, self.init
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
 
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            from pyspark import TaskContext
+        for i, batch in enumerate(batches):
+            if i == 0 and init is not None:
+                task = TaskContext.get()
+                init({"partition_id": task.partitionId() if task else None})
+            out = []
+            for row in batch.itertuples(index=False):
+                ctx = {c: getattr(row, c) for c in CONTEXT_COLUMNS}
+                for key, value in process(row.key, row.value, ctx):
+                    out.append((*ctx.values(), key, value))
+            yield pd.DataFrame(out, columns=[*CONTEXT_COLUMNS, "key", "value"])
 
-            task = TaskContext.get()
-            started = False
-            for pdf in batches:
-                if not started:
-                    if init is not None:
-                        init({"partition_id": task.partitionId() if task else None})
-                    started = True
-                out = []
-                for row in pdf.itertuples(index=False):
-                    ctx = {c: getattr(row, c) for c in CONTEXT_COLUMNS}
-                    for key, value in process(row.key, row.value, ctx):
-                        out.append((*[ctx[c] for c in CONTEXT_COLUMNS], key, value))
-                yield pd.DataFrame(out, columns=[*CONTEXT_COLUMNS, "key", "value"])
-
-        schema = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
-        return records.select(*CONTEXT_COLUMNS, "key", "value").mapInPandas(run, schema)
-
-
-@dataclass
-class ProcessorBuilder:
-    """Collects the parts of a processor; ``build`` checks them first."""
-
-    _init: InitFn | None = None
-    _process: ProcessFn | None = None
-    _stores: list[tuple[str, str]] = field(default_factory=list)
-
-    def init(self, fn: InitFn) -> "ProcessorBuilder":
-        self._init = fn
-        return self
-
-    def process(self, fn: ProcessFn) -> "ProcessorBuilder":
-        self._process = fn
-        return self
-
-    def add_store(self, name: str, value_ddl: str) -> "ProcessorBuilder":
-        self._stores.append((name, value_ddl))
-        return self
-
-    def build(self) -> RecordProcessor:
-        if self._process is None:
-            raise ValueError("a processor needs a process function")
-        return RecordProcessor(self._process, self._init)
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
+    return records.select(*CONTEXT_COLUMNS, "key", "value").mapInPandas(run, schema)
 
 
 def records_as_text(log: DataFrame) -> DataFrame:

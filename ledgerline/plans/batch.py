@@ -414,7 +414,6 @@ def generate_order_items(spark: SparkSession, data_dir: str, seed: int = 7) -> D
 
 def process_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identity user function over every distinct item record."""
-    from ledgerline.operators.processors import ProcessorBuilder, identity, records_as_text
+    from ledgerline.operators.processors import identity, process_each, records_as_text
 
-    processor = ProcessorBuilder().process(identity).build()
-    return processor.apply(records_as_text(_tables(spark, data_dir).items))
+    return process_each(records_as_text(_tables(spark, data_dir).items), identity)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.processors import ProcessorBuilder, identity, records_as_text
+from ledgerline.operators.processors import identity, process_each, records_as_text
 from ledgerline.plans import batch
 from ledgerline.sources.generate import generate_order_items
 from tests import records as R
@@ -13,11 +13,11 @@ from tests import records as R
 
 def test_identity_processor_and_missing_function(spark):
     rows = [R.item(0, "Key", "A"), R.record(R.ITEM_TOPIC, 0, 1, None, None)]
-    out = ProcessorBuilder().process(identity).build().apply(records_as_text(R.log(spark, rows)))
-    got = {r["offset"]: (r["key"], r["value"]) for r in out.collect()}
+    records = records_as_text(R.log(spark, rows))
+    got = {r["offset"]: (r["key"], r["value"]) for r in process_each(records, identity).collect()}
     assert got[0][0] == "Key" and got[1] == (None, None)
     with pytest.raises(ValueError):
-        ProcessorBuilder().init(lambda ctx: None).build()
+        process_each(records, None, init=lambda ctx: None)
 
 
 def test_processor_may_yield_many_rows(spark):
@@ -25,7 +25,7 @@ def test_processor_may_yield_many_rows(spark):
         yield key, value
         yield key, str(ctx["offset"])
 
-    out = ProcessorBuilder().process(twice).build().apply(records_as_text(R.log(spark, [R.item(0, "a", "A")])))
+    out = process_each(records_as_text(R.log(spark, [R.item(0, "a", "A")])), twice)
     assert out.count() == 2
 
 
