@@ -3,7 +3,7 @@
 For each language, text of labelled documents serves as a raw-content
 zstandard dictionary. A text is compressed once with every dictionary; the
 language whose dictionary makes it smallest wins. Where the runner-up comes too
-close, the answer is marked as rejected.
+close in a text long enough to tell, the answer is marked as rejected.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ DICTIONARY_BYTES = 110 * 1024
 # Texts are compressed in blocks, so that the dictionary helps from end to end.
 BLOCK_BYTES = 8192
 LEVEL = 5
-# Margin below which an answer is rejected.
+# Margin below which an answer is rejected, if it comes to a whole byte.
 NARROW = 0.003
 
 
@@ -58,8 +58,10 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], narrow: float = NA
 
     ``margin`` is how much larger the runner-up is, as a share of the smallest.
     ``score`` is 1 for a clear winner and 1 / n for a tie of n languages; ties go
-    to the first in alphabetical order. A null text, or one without a letter, is
-    ``und`` with score 0 and rejected. So is every text if no language was learned.
+    to the first in alphabetical order. Sizes are whole bytes, so in a short text,
+    where the margin ``narrow`` is less than a byte, a tie says too little and
+    does not reject. A null text, or one without a letter, is ``und`` with score 0
+    and rejected. So is every text if no language was learned.
     """
     languages = sorted(dictionaries)
 
@@ -93,7 +95,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], narrow: float = NA
                 "lang_pred": pa.array(names[np.where(known, best, len(languages))], pa.string()),
                 "score": score,
                 "margin": margin,
-                "rejected": ~known | (margin < narrow),
+                "rejected": ~known | ((margin < narrow) & (ordered[:, 0] * narrow >= 1)),
             }
 
         return apply

@@ -211,6 +211,15 @@ def test_language_by_compression(spark, odd):
         assert len(strange) == 7 and {r.lang_pred for r in strange if r.doc_id in (1, 2, 3, 5)} == {"und"}
 
 
+def test_language_keeps_short_texts_that_tie(spark):
+    words = ["This.", "Éaux.", "A", "De."]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate([*words, prose(1, 2_000), "12 !"])], DOCS)
+    same = prose(2, 500).encode()
+    found = language.identify(docs, {"aa": same, "bb": same}).orderBy("doc_id").collect()
+    assert [r.margin for r in found] == [0] * 6
+    assert [r.rejected for r in found] == [False] * 4 + [True] * 2
+
+
 def test_marginals_equal_all_labellings():
     random = np.random.default_rng(2)
     evidence, ties, bounds = random.normal(size=7), random.normal(size=(2, 2)), np.array([0, 4, 4, 5, 7])
