@@ -69,14 +69,21 @@ def curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
 
 
 def exact_best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query id, id, score) of the ``k`` best of ``vectors`` for each query that reach its ``floor``."""
+    """(query id, id, score) of the ``k`` best ids for each query that reach its ``floor``; an id's best vector counts."""
     rough = queries @ vectors.T
     rough[query_ids[:, None] == ids[None, :]] = -np.inf
-    if len(ids) > k:
-        floor = np.maximum(floor, np.partition(rough, len(ids) - k, axis=1)[:, len(ids) - k] - SLACK)
+    distinct, code = np.unique(ids, return_inverse=True)
+    if len(distinct) > k:
+        best = rough
+        if len(distinct) < len(ids):
+            by_id = np.argsort(code, kind="stable")
+            best = np.maximum.reduceat(rough[:, by_id], np.searchsorted(code[by_id], np.arange(len(distinct))), axis=1)
+        floor = np.maximum(floor, np.partition(best, len(distinct) - k, axis=1)[:, len(distinct) - k] - SLACK)
     q, v = np.nonzero((rough >= floor[:, None] - SLACK) & (rough > -np.inf))
     score = (queries[q] * vectors[v]).sum(1)
     order = np.lexsort((ids[v], -score, q))
+    if len(distinct) < len(ids):
+        order = order[np.sort(np.unique(q[order] * len(distinct) + code[v[order]], return_index=True)[1])]
     q, v, score = q[order], v[order], score[order]
     place = np.arange(len(q)) - np.searchsorted(q, q)
     return query_ids[q[place < k]], ids[v[place < k]], score[place < k]
@@ -174,8 +181,9 @@ def nearest(table: DataFrame, asks: Column, k: int = 20, vec_id: str = "vec_id",
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner
     product in double precision; ties go to the smaller id. Rows with a null id,
     and vectors that are null, zero, of another length than the longest, or hold
-    null or non-finite values take no part. Rows of one id count as one. With at
-    most ``k`` candidates, all are returned.
+    null or non-finite values take no part. Rows of one id count as one, by the
+    best score that any of their vectors reach. With at most ``k`` candidates, all
+    are returned.
     """
     x = F.col(vector)
     fine = F.forall(x, lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) < float("inf")), F.lit(False))) & F.exists(x, lambda v: v != 0)
@@ -191,12 +199,13 @@ def nearest(table: DataFrame, asks: Column, k: int = 20, vec_id: str = "vec_id",
     ordered = placed.repartitionByRange(tasks, "curve", "key", "id").sortWithinPartitions("curve", "key", "id")
     windows = keep(ordered.mapInArrow(_window_search(k), schema), "curve-windows")
 
-    best = F.sort_array(F.collect_set(F.struct("score", "vec_id")), asc=False)
-    floors = windows.groupBy(F.col("query_id").alias("id")).agg(F.try_element_at(best, F.lit(k)).score.alias("floor"))
+    best = F.sort_array(F.collect_list(F.struct("score", "vec_id")), asc=False)
+    once = windows.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    floors = once.groupBy(F.col("query_id").alias("id")).agg(F.try_element_at(best, F.lit(k)).score.alias("floor"))
     first = placed.where("curve = 0")
     blocks = first.repartitionByRange(max(1, tasks // CURVES), "key", "id").sortWithinPartitions("key", "id")
     blocks = keep(blocks.mapInArrow(_pack_blocks, "ids binary, vectors binary, centre binary, radius double"), "curve-blocks")
-    queries = first.where("asks").select("id", "vector").dropDuplicates(["id"]).join(floors, "id", "left")
+    queries = first.where("asks").select("id", "vector").dropDuplicates(["id", "vector"]).join(floors, "id", "left")
     tiles = queries.select("id", "vector", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
     tiles = keep(tiles.mapInArrow(_pack_queries, "query_ids binary, floors binary, queries binary"), "query-tiles")
     groups = max(1, -(-blocks.count() // 8))

@@ -180,6 +180,25 @@ def test_nearest_neighbours_are_exact(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).collect() == []
 
 
+@pytest.mark.parametrize("n", [200, 1500])
+def test_nearest_neighbours_of_repeated_rows(spark, n):
+    vectors = np.random.default_rng(6).normal(size=(n, 8))
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    asks = F.col("vec_id") % 50 == 0
+    once = neighbours.nearest(table, asks).orderBy("query_id", "rank").collect()
+    twice = neighbours.nearest(table.union(table), asks).orderBy("query_id", "rank").collect()
+    assert len(once) == n // 50 * 20
+    assert [(r.query_id, r.rank, r.vec_id) for r in twice] == [(r.query_id, r.rank, r.vec_id) for r in once]
+
+
+def test_nearest_neighbours_take_the_best_vector_of_an_id(spark):
+    vectors = np.random.default_rng(7).normal(size=(900, 8))
+    table = spark.createDataFrame([(i % 300, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    score = (vectors[::300] @ vectors.T).max(0).reshape(3, 300).max(0)
+    assert [r.vec_id for r in found] == sorted(range(1, 300), key=lambda i: -score[i])[:20]
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     keys = neighbours.hilbert_keys(cells, 3)
