@@ -180,7 +180,7 @@ def nearest(table: DataFrame, asks: Column, k: int = 20, vec_id: str = "vec_id",
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner
     product in double precision; ties go to the smaller id. Rows with a null id,
-    and vectors that are null, zero, of another length than the longest, or hold
+    and vectors that are null, zero, of another length than most, or hold
     null or non-finite values take no part. Rows of one id count as one, by the
     best score that any of their vectors reach. With at most ``k`` candidates, all
     are returned.
@@ -188,8 +188,9 @@ def nearest(table: DataFrame, asks: Column, k: int = 20, vec_id: str = "vec_id",
     x = F.col(vector)
     fine = F.forall(x, lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) < float("inf")), F.lit(False))) & F.exists(x, lambda v: v != 0)
     valid = table.where(F.col(vec_id).isNotNull() & x.isNotNull() & fine)
-    length = valid.agg(F.max(F.size(x))).first()[0] or 0
-    valid = valid.where(F.size(x) == length).select(
+    lengths = valid.groupBy(F.size(x).alias("length")).agg(F.count("*").alias("rows"))
+    usual = lengths.orderBy(F.desc("rows"), F.desc("length")).first()
+    valid = valid.where(F.size(x) == (usual.length if usual else 0)).select(
         F.col(vec_id).cast("long").alias("id"), F.coalesce(asks, F.lit(False)).alias("asks"), x.cast("array<double>").alias("vector")
     )
     placed = keep(valid.mapInArrow(_on_curves, "curve int, key long, id long, asks boolean, vector binary"), "curve-keys")

@@ -199,6 +199,12 @@ def test_nearest_neighbours_take_the_best_vector_of_an_id(spark):
     assert [r.vec_id for r in found] == sorted(range(1, 300), key=lambda i: -score[i])[:20]
 
 
+def test_one_overlong_vector_leaves_the_others(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)] + [(30, [1.0, 1.0, 1.0])]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") >= 29)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == list(range(28, 8, -1))
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     keys = neighbours.hilbert_keys(cells, 3)
