@@ -145,6 +145,22 @@ def test_near_duplicates_equal_brute_force(spark, odd):
         assert classes[300 + i] == 300 + i
 
 
+def test_near_duplicates_meet_beside_a_less_similar_text(spark):
+    random = np.random.default_rng(8)
+    rows = []
+    while len(rows) < 900:
+        first = random.choice(WORDS, 200)
+        second = first.copy()
+        second[[20, 60, 100, 140]] = "common"
+        third = second.copy()
+        second[170], third[185] = "own", "own"
+        texts = [" ".join(t) for t in (first, second, third)]  # similarity 0.76 to the first, 0.9 between the others
+        if min(texts, key=lambda t: hashlib.md5(t.encode()).digest()) == texts[0]:
+            rows += [(len(rows) + i, t, None, None, None) for i, t in enumerate(texts)]
+    classes = {r.doc_id: r.class_id for r in near.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [i for i in range(0, 900, 3) if classes[i + 1] != classes[i + 2]] == []
+
+
 def test_near_duplicates_of_an_empty_table(odd):
     assert near.near_duplicates(odd.limit(0)).collect() == []
 
