@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import exact, language, lines, near, neighbours, packing, pieces, quality, toxicity
+from ledgerline.llm import exact, language, lines, near, neighbours, packing, pieces, quality, rules, toxicity
 from ledgerline.llm.tables import keep, labelled_sample, read
 
 
@@ -66,6 +66,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "flagged")
 
 
+def documents_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts of every document and whether the quality rules keep it."""
+    docs = read(spark, folder, "documents")
+    forest = rules.fit(labelled_sample(docs, read(spark, folder, "labels"), "quality", rules.SAMPLE_DOCS))
+    return rules.check_rules(docs, forest)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     return near.near_duplicates(read(spark, folder, "documents")).drop("node")

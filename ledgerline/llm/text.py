@@ -126,6 +126,12 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, table: np.ndarray = WORD_BY
     return np.flatnonzero(first), np.flatnonzero(last)
 
 
+def spans_as_values(joined: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Binary values of the given ``sizes`` cut one after another from ``joined`` bytes."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(joined))])
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all lower-cased words, and the n + 1 places where texts begin and end among them."""
     data, bounds = text_bytes(pc.utf8_lower(texts))
