@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import exact, language, lines, near, neighbours, packing, pieces, quality, rules, toxicity
+from ledgerline.llm import exact, language, lines, near, neighbours, packing, phrases, pieces, quality, rules, toxicity
 from ledgerline.llm.tables import keep, labelled_sample, read
 
 
@@ -73,6 +73,11 @@ def documents_by_rules(spark: SparkSession, folder: str) -> DataFrame:
     return rules.check_rules(docs, forest)
 
 
+def cohesive_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return phrases.cohesive_phrases(read(spark, folder, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     return near.near_duplicates(read(spark, folder, "documents")).drop("node")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.session import new_work_dir
@@ -38,3 +38,20 @@ def matching_rows(docs: DataFrame, chosen: DataFrame, keys: dict[str, Column]) -
     wanted = chosen.select(*[F.col(k).alias(f"_want_{k}") for k in keys]).distinct()
     same = [keyed[f"_{k}"].eqNullSafe(wanted[f"_want_{k}"]) for k in keys]
     return keyed.join(wanted, same, "left_semi").drop(*[f"_{k}" for k in keys])
+
+
+# Parts in which the rows of a large group are ranked first.
+RANK_PARTS = 256
+
+
+def ranked(df: DataFrame, group: list[str], order: list[Column], best: int) -> DataFrame:
+    """The first ``best`` rows of each ``group`` by ``order``, with their ``rank`` from 1.
+
+    Rows are first ranked within parts of their group, so that no task sorts a
+    whole group. ``df`` must not have a column ``rank``.
+    """
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(RANK_PARTS))
+    for by in ([*group, part], group):
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        df = df.drop("rank").withColumn("rank", place).where(F.col("rank") <= best)
+    return df
