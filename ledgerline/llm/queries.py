@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import exact, language, lines, near, neighbours, packing, phrases, pieces, quality, rules, toxicity
+from ledgerline.llm import exact, language, lexical, lines, near, neighbours, packing, phrases, pieces, quality, rules, toxicity
 from ledgerline.llm.tables import keep, labelled_sample, read
 
 
@@ -78,6 +78,11 @@ def cohesive_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return phrases.cohesive_phrases(read(spark, folder, "documents"))
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that score highest for each benchmark item."""
+    return lexical.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     return near.near_duplicates(read(spark, folder, "documents")).drop("node")
