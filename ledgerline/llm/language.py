@@ -18,9 +18,8 @@ from ledgerline.llm.text import map_texts
 
 UNKNOWN = "und"
 
-# Fitting sample: documents per language, and dictionary bytes made from them.
-SAMPLE_DOCS = 600
-SAMPLE_CHARS = 2000
+# Fitting sample: documents per language, and dictionary bytes made from them in even shares.
+SAMPLE_DOCS = 220
 DICTIONARY_BYTES = 110 * 1024
 # Texts are compressed in blocks, so that the dictionary helps from end to end.
 BLOCK_BYTES = 8192
@@ -32,25 +31,22 @@ NARROW = 0.003
 def fit_dictionaries(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """A dictionary for each language of ``labelled`` (``text``, ``lang``; nulls take no part).
 
-    Reads a bounded sample: the ``sample_docs`` texts of each language with the
-    smallest hash. Each gives an even share of the dictionary.
+    Reads a bounded sample: the ``sample_docs`` different texts of each language
+    with the smallest hash. Each gives an even share of the dictionary, and
+    shorter ones all they have.
     """
-    few = (
-        labelled.where("text is not null and lang is not null")
-        .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("text").alias("order"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
-        .where(F.col("place") <= sample_docs)
-    )
-    rows = sorted((r.lang, r.place, r.text) for r in few.collect())
-    texts: dict[str, list[str]] = {}
-    for lang, _, text in rows:
-        texts.setdefault(lang, []).append(text)
-    dictionaries = {}
-    for lang, own in texts.items():
-        different = list(dict.fromkeys(own))
-        share = max(500, size // len(different))
-        dictionaries[lang] = "\n".join(t[:share].lower() for t in different).encode()[:size]
-    return dictionaries
+    hashed = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("order"))
+    # The smallest hashes of a language lie below a limit that follows from its number of texts.
+    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("order").alias("n"))
+    low = (F.col("order") / 2.0**63 + 1) * F.col("n") <= 4.0 * sample_docs + 64
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    chosen = hashed.select("lang", "order").join(F.broadcast(sizes), "lang").where(low).select("lang", "order").distinct()
+    chosen = chosen.withColumn("place", first).where(F.col("place") <= sample_docs)
+    few = hashed.join(F.broadcast(chosen), ["lang", "order"]).groupBy("lang", "order").agg(F.min(F.substring("text", 1, size)).alias("text"))
+    texts: dict[str, list[bytes]] = {}
+    for row in few.orderBy("lang", "order").toLocalIterator():
+        texts.setdefault(row.lang, []).append(row.text.lower().encode())
+    return {lang: b"\n".join(text[: size // len(own)] for text in own)[:size] for lang, own in texts.items()}
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], narrow: float = NARROW, keep: list[str] | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ BEST = 2000
 # and how far below its expected count a phrase may stay there.
 SAMPLE_SHARE, STRETCH, SAMPLE_SLACK = 0.1, 64, 0.3
 UNKNOWN = "und"
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 TABLE_BITS = 1 << 26
 
 LOWER = np.arange(256, dtype=np.uint8)

@@ -34,10 +34,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, a
 
 def matching_rows(docs: DataFrame, chosen: DataFrame, keys: dict[str, Column]) -> DataFrame:
     """Rows of ``docs`` whose ``keys``, named expressions over them, form a row of ``chosen``; nulls are equal."""
-    keyed = docs.withColumns({f"_{k}": v for k, v in keys.items()})
-    wanted = chosen.select(*[F.col(k).alias(f"_want_{k}") for k in keys]).distinct()
-    same = [keyed[f"_{k}"].eqNullSafe(wanted[f"_want_{k}"]) for k in keys]
-    return keyed.join(wanted, same, "left_semi").drop(*[f"_{k}" for k in keys])
+    keyed = docs.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in keys.items()])
+    wanted = chosen.select(*keys).distinct()
+    same = [keyed[name].eqNullSafe(wanted[name]) for name in keys]
+    return keyed.join(wanted, same, "left_semi").select("row.*")
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` as a column ``row`` beside ``text``, so that no column of theirs meets one that an operator adds."""
+    return docs.select(F.struct("*").alias("row"), "text")
 
 
 # Parts in which the rows of a large group are ranked first.

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 
@@ -40,7 +41,7 @@ def map_texts(docs: DataFrame, work: Callable[[], Callable[[pa.Array], dict]], s
     """
     given = docs.select(*keep) if text in keep else docs.select(*keep, text)
     place = given.columns.index(text)
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema.fields[: len(keep)])
+    made = StructType.fromDDL(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = work()
@@ -53,7 +54,7 @@ def map_texts(docs: DataFrame, work: Callable[[], Callable[[pa.Array], dict]], s
                     columns + [x if isinstance(x, pa.Array) else pa.array(x) for x in made.values()], [*keep, *made]
                 )
 
-    return given.mapInArrow(run, f"{kept}, {schema}")
+    return given.mapInArrow(run, StructType([*given.schema.fields[: len(keep)], *made.fields]))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
