@@ -17,6 +17,8 @@ from __future__ import annotations
 import heapq
 import itertools
 import os
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,30 +30,54 @@ from ledgerline.llm.tokens import PartStore
 
 FILTER_BITS = 22
 FAR = 1e18  # behind every other segmentation
+# Bytes of new words that are searched at once. A longer word is searched by itself.
+PORTION_BYTES = 1 << 16
+# Distinct words whose segmentations a task keeps.
+KEPT_WORDS, KEPT_LISTS = 200_000, 20_000
+DECODED_ROWS = 500
 
 
-class Vocabulary:
-    """Pieces of a model file. A space stands for the word mark.
+class PieceTexts:
+    """The bytes that each id of a model file stands for. A space stands for the word mark."""
+
+    def __init__(self, path: str) -> None:
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = SentencePieceProcessor(model_file=path)
+        self.bytes = [self._text(i) for i in range(self.model.get_piece_size())]
+        self.lengths = np.array([len(b) for b in self.bytes])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.all_bytes = np.frombuffer(b"".join(self.bytes), np.uint8)
+
+    def _text(self, i: int) -> bytes:
+        if self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_unused(i):
+            return b""
+        piece = self.model.id_to_piece(i)
+        return bytes([int(piece[1:-1], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
+
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that ``ids`` stand for, in a row."""
+        sizes = self.lengths[ids]
+        before = np.cumsum(sizes) - sizes
+        return self.all_bytes[np.repeat(self.starts[ids] - before, sizes) + np.arange(sizes.sum())]
+
+
+class Vocabulary(PieceTexts):
+    """Pieces with their scores, to segment texts.
 
     A character without a piece is written as its UTF-8 bytes, each of which
     costs 10 more than the worst piece.
     """
 
     def __init__(self, path: str) -> None:
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=path)
-        self.bytes = [b""] * model.get_piece_size()
+        super().__init__(path)
         self.byte_ids = np.zeros(256, np.int64)
         self.pieces: dict[bytes, tuple[int, float]] = {}
-        for i in range(model.get_piece_size()):
-            piece = model.id_to_piece(i)
-            if model.is_byte(i):
-                value = int(piece[1:-1], 16)
-                self.byte_ids[value], self.bytes[i] = i, bytes([value])
-            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                self.bytes[i] = piece.replace("▁", " ").encode()
-                self.pieces[self.bytes[i]] = i, float(model.get_score(i))
+        for i, own in enumerate(self.bytes):
+            if self.model.is_byte(i):
+                self.byte_ids[own[0]] = i
+            elif own:
+                self.pieces[own] = i, float(self.model.get_score(i))
         self.byte_score = min(score for _, score in self.pieces.values()) - 10
         self.longest = max(map(len, self.pieces))
         ends = np.cumsum([len(p) for p in self.pieces])
@@ -62,15 +88,6 @@ class Vocabulary:
         self.scores = np.array([s for _, s in self.pieces.values()])[order]
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
-        self.lengths = np.array([len(b) for b in self.bytes])
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.all_bytes = np.frombuffer(b"".join(self.bytes), np.uint8)
-
-    def decode(self, ids: np.ndarray) -> np.ndarray:
-        """The bytes that ``ids`` stand for, in a row."""
-        sizes = self.lengths[ids]
-        before = np.cumsum(sizes) - sizes
-        return self.all_bytes[np.repeat(self.starts[ids] - before, sizes) + np.arange(sizes.sum())]
 
     def edges(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All edges (start, end, id, score) of a lattice; no piece from ``i`` passes ``ends[i]``."""
@@ -93,12 +110,65 @@ class Vocabulary:
         found.append((bare, bare + 1, self.byte_ids[data[bare]], np.full(len(bare), self.byte_score)))
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
+    def arriving(self, word: bytes, end: int) -> Iterator[tuple[int, int, float]]:
+        """The edges (start, id, score) of a word's lattice that end at ``end``, longest first."""
+        for start in range(max(0, end - self.longest), end):
+            piece = self.pieces.get(word[start:end])
+            if piece:
+                yield start, *piece
+        char = end - 1
+        while word[char] & 0xC0 == 0x80:
+            char -= 1
+        lead = word[char]
+        if word[char : char + 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)] not in self.pieces:
+            yield end - 1, int(self.byte_ids[word[end - 1]]), self.byte_score
+
+    def forward(self, word: bytes) -> tuple[array, array, array, array]:
+        """Up to each place of a word: best and second-best score, and the best one's last start and id."""
+        best, second = array("d", [-FAR]) * (len(word) + 1), array("d", [-FAR]) * (len(word) + 1)
+        begin, last = array("i", [0]) * (len(word) + 1), array("i", [0]) * (len(word) + 1)
+        best[0] = 0.0
+        for end in range(1, len(word) + 1):
+            top = next_ = chosen = -FAR
+            for start, i, score in self.arriving(word, end):
+                value = best[start] + score
+                if value > top:
+                    next_, top, chosen = max(next_, top), value, second[start] + score
+                    begin[end], last[end] = start, i
+                else:
+                    next_ = max(next_, value)
+            best[end], second[end] = top, max(next_, chosen)
+        return best, second, begin, last
+
     def viterbi(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Best ids of all words in a row, their numbers, and (score, gap to the second-best) of each.
 
-        All words advance together, one byte at a time. Of equal scores the
-        longest last piece wins.
+        Of equal scores the longest last piece wins. Words are searched in small
+        portions, so that memory does not grow with their number or length.
         """
+        found, portion, held = [], [], 0
+        for word in [*words, None]:
+            if portion and (word is None or held + len(word) > PORTION_BYTES):
+                found.append(self._together(portion))
+                portion, held = [], 0
+            if word is not None and len(word) > PORTION_BYTES:
+                found.append(self._alone(word))
+            elif word is not None:
+                portion.append(word)
+                held += len(word)
+        none = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros((0, 2))
+        return tuple(np.concatenate(part) for part in zip(none, *found, strict=True))
+
+    def _alone(self, word: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        best, second, begin, last = self.forward(word)
+        path, at = array("I"), len(word)
+        while at:
+            path.append(last[at])
+            at = begin[at]
+        return np.array(path, np.uint32)[::-1], np.array([len(path)]), np.array([[best[-1], min(best[-1] - second[-1], FAR)]])
+
+    def _together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``viterbi`` of several words, which all advance together, one byte at a time."""
         data = np.frombuffer(b"".join(words), np.uint8)
         sizes = np.array([len(w) for w in words])
         ends = np.cumsum(sizes)
@@ -143,22 +213,12 @@ class Vocabulary:
         return path[turn].astype(np.uint32), np.bincount(owner, minlength=len(words)), facts
 
     def n_best(self, word: bytes, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of a word, best first: (score, ids)."""
-        arriving: list[list[tuple[int, int, float]]] = [[] for _ in range(len(word) + 1)]
-        start = 0
-        for char in word.decode():
-            width = len(char.encode())
-            for end in range(start + 1, min(start + self.longest, len(word)) + 1):
-                piece = self.pieces.get(word[start:end])
-                if piece:
-                    arriving[end].append((start, *piece))
-            if word[start : start + width] not in self.pieces:
-                for i in range(start, start + width):
-                    arriving[i + 1].append((i, int(self.byte_ids[word[i]]), self.byte_score))
-            start += width
-        ahead = [0.0] + [-FAR] * len(word)
-        for end in range(1, len(word) + 1):
-            ahead[end] = max((ahead[s] + score for s, _, score in arriving[end]), default=-FAR)
+        """The ``n`` best segmentations of a word, best first: (score, ids).
+
+        The score to come is known exactly, so every open path has one best end
+        of its own. No more open paths are kept than segmentations are wanted.
+        """
+        ahead = self.forward(word)[0]
         found: list[tuple[float, tuple[int, ...]]] = []
         # Of equal scores the path nearest to the start goes on, so one of them ends soon.
         order = itertools.count()
@@ -172,9 +232,11 @@ class Vocabulary:
                     ids.append(i)
                 found.append((behind, tuple(ids)))
                 continue
-            for start, i, score in arriving[place]:
+            for start, i, score in self.arriving(word, place):
                 if ahead[start] > -FAR / 2:
                     heapq.heappush(queue, (-(ahead[start] + score + behind), start, next(order), (i, path), score + behind))
+            if len(queue) > n - len(found):
+                queue = heapq.nsmallest(n - len(found), queue)
         return found
 
 
@@ -199,7 +261,7 @@ def segment(docs: DataFrame, model: str, n: int = 3, keep: list[str] | None = No
     """
 
     def work():
-        vocabulary, store = Vocabulary(model), PartStore(facts=2)
+        vocabulary, store = Vocabulary(model), PartStore(facts=2, limit=KEPT_WORDS)
         lists: dict[bytes, list[tuple[float, tuple[int, ...]]]] = {}
 
         def apply(texts: pa.Array) -> dict:
@@ -218,7 +280,7 @@ def segment(docs: DataFrame, model: str, n: int = 3, keep: list[str] | None = No
             words = np.searchsorted(starts, bounds)
             total = np.append(0, np.cumsum(score))
             others = []
-            if len(lists) > 100_000:
+            if len(lists) > KEPT_LISTS:
                 lists.clear()
             for a, b in zip(words[:-1].tolist(), words[1:].tolist(), strict=True):
                 few = a + np.argsort(gap[a:b], kind="stable")[: n - 1] if b - a < 4 * n else a + np.argpartition(gap[a:b], n - 2)[: n - 1] if n > 1 else []
@@ -261,11 +323,11 @@ def decode(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     place = columns.index(ids)
 
     def run(batches):
-        vocabulary = Vocabulary(os.fspath(model))
-        for batch in batches:
-            texts = []
-            for own in batch.column(place).to_pylist():
-                texts.append(vocabulary.decode(np.frombuffer(own or b"", "<u4")).tobytes()[1:].decode())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*columns, "text"])
+        pieces = PieceTexts(os.fspath(model))
+        for whole in batches:
+            for first in range(0, len(whole), DECODED_ROWS):
+                batch = whole.slice(first, DECODED_ROWS)
+                texts = [pieces.decode(np.frombuffer(own.as_py() or b"", "<u4")).tobytes()[1:].decode() for own in batch.column(place)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*columns, "text"])
 
     return given.mapInArrow(run, f"{schema}, text string")
