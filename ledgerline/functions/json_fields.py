@@ -22,20 +22,27 @@ END_FIELD = "end_of_record_value"
 WIDE_DECIMAL = "decimal(38,18)"
 
 
-def parse_value(value: Column) -> Column:
-    """Parse binary or text JSON into a VARIANT; null when it is not one JSON value.
+def parse_object(value: Column) -> Column:
+    """Parse binary or text JSON into a VARIANT; null when it is not exactly one JSON object.
 
     The parser stops after the first value and ignores what follows. So the
-    value is parsed as a field with another one behind it, which is only found
-    when nothing stands between them.
+    value is parsed as the only element of a list with another field behind it.
+    Whatever follows the object breaks this frame: it is no valid JSON, or adds an
+    element to the list, or hides the last field. Only text that closes the list
+    itself can add fields, so these are counted where the value has such a bracket.
     """
-    closed = F.try_parse_json(F.concat(F.lit('{"value":'), value.cast("string"), F.lit(f',"{END_FIELD}":1}}')))
-    return F.when(F.try_variant_get(closed, f"$.{END_FIELD}", "int") == 1, F.variant_get(closed, "$.value", "variant"))
-
-
-def is_object(parsed: Column) -> Column:
-    """True when the parsed value is a JSON object (false for null input)."""
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    text = value.cast("string")
+    framed = F.try_parse_json(F.concat(F.lit('{"value":['), text, F.lit(f'],"{END_FIELD}":1}}')))
+    # Conditions that are all evaluated share one parse; a chain of ANDs would parse anew in each.
+    found = F.struct(
+        F.try_variant_get(framed, f"$.{END_FIELD}", "int").alias("end"),
+        F.try_variant_get(framed, "$.value[1]", "variant").isNull().alias("single"),
+        F.ltrim(text, F.lit(" \t\r\n")).startswith("{").alias("object"),
+    )
+    wanted = F.struct(F.lit(1).alias("end"), F.lit(True).alias("single"), F.lit(True).alias("object"))
+    fields = F.when(F.contains(text, F.lit("]")), F.size(F.try_variant_get(framed, "$", "map<string,variant>"))).otherwise(2)
+    whole = (found == wanted) & (fields == 2)
+    return F.when(whole, F.variant_get(framed, "$.value[0]", "variant"))
 
 
 def field(parsed: Column, name: str) -> Column:

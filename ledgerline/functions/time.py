@@ -26,6 +26,10 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 def iso_utc(ts: Column) -> Column:
     """ISO-8601 text of a timestamp in UTC with microseconds and a ``Z``."""
+    # Parts of a timestamp follow the session's zone, so the text is built from whole microseconds.
     micros = F.unix_micros(ts)
-    wall = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=(micros / F.lit(1_000_000)).cast("decimal(18,6)"))
-    return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    seconds = F.floor(micros.cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("long")
+    wall = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
+        days=F.floor(seconds / 86_400).cast("int"), secs=F.pmod(seconds, F.lit(86_400)).cast("decimal(18,6)")
+    )
+    return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss."), F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0"), F.lit("Z"))

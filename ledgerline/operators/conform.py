@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.json_fields import (
     exact_int,
     exact_money,
-    is_object,
     is_present,
     json_type,
-    parse_value,
+    parse_object,
     string_field,
 )
 from ledgerline.operators.allow_list import resolve_types
@@ -76,11 +75,11 @@ def check_items(log: DataFrame, trusted: DataFrame) -> DataFrame:
     ``itemQuantity`` (0 when absent or null), ``qty_defaulted`` and
     ``reason``. Typed fields are null on rejected rows.
     """
-    typed = _with_type(log, trusted).withColumn("_v", parse_value(F.col("value")))
+    typed = _with_type(log, trusted).withColumn("_v", parse_object(F.col("value")))
     v = F.col("_v")
     fields = typed.select(
         "*",
-        is_object(v).alias("_obj"),
+        v.isNotNull().alias("_obj"),
         string_field(v, "orderItemId").alias("_item_id"),
         string_field(v, "orderId").alias("_order_id"),
         is_present(v, "itemPrice").alias("_has_price"),
@@ -122,12 +121,12 @@ def check_orders(log: DataFrame, trusted: DataFrame) -> DataFrame:
     ``order_id`` is the record key as text, for rejects too. A null value
     with a key is a valid delete whatever its headers.
     """
-    typed = _with_type(log, trusted).withColumn("_v", parse_value(F.col("value")))
+    typed = _with_type(log, trusted).withColumn("_v", parse_object(F.col("value")))
     v = F.col("_v")
     fields = typed.select(
         "*",
         F.col("key").cast("string").alias("order_id"),
-        is_object(v).alias("_obj"),
+        v.isNotNull().alias("_obj"),
         string_field(v, "orderId").alias("_value_order_id"),
         string_field(v, "status").alias("_status"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.codecs import encode_value, result_json
-from ledgerline.functions.json_fields import exact_int, exact_money, is_object, parse_value, string_field
+from ledgerline.functions.json_fields import exact_int, exact_money, parse_object, string_field
 from ledgerline.operators import approx, audit, conform, reports, results
 from ledgerline.operators.allow_list import resolve_types, result_type_id
 from ledgerline.schemas import ENTITY_ORDER_RESULT, RECORD_ID
@@ -66,16 +66,15 @@ def decode_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item values decoded by schema, with undecodable values kept as text."""
     t = _tables(spark, data_dir)
     present = t.items.where(F.col("value").isNotNull()).select(*RECORD_ID, "value")
-    parsed = distinct_records(present).withColumn("_v", parse_value(F.col("value")))
+    parsed = distinct_records(present).withColumn("_v", parse_object(F.col("value")))
     v = F.col("_v")
-    obj = is_object(v)
     return parsed.select(
         *RECORD_ID,
-        F.when(obj, string_field(v, "orderItemId")).alias("orderItemId"),
-        F.when(obj, string_field(v, "orderId")).alias("orderId"),
-        F.when(obj, exact_money(v, "itemPrice")).alias("itemPrice"),
-        F.when(obj, exact_int(v, "itemQuantity")).alias("itemQuantity"),
-        F.when(~obj, F.col("value").cast("string")).alias("corrupt_record"),
+        string_field(v, "orderItemId").alias("orderItemId"),
+        string_field(v, "orderId").alias("orderId"),
+        exact_money(v, "itemPrice").alias("itemPrice"),
+        exact_int(v, "itemQuantity").alias("itemQuantity"),
+        F.when(v.isNull(), F.col("value").cast("string")).alias("corrupt_record"),
     )
 
 
@@ -330,11 +329,8 @@ def resent_item_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def print_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw item record as a ``key, value`` line, also written as text."""
-    lines = audit.print_lines(_tables(spark, data_dir).items)
-    out = new_work_dir(spark, "printed-records")
-    lines.select("line").write.text(out)
-    return lines
+    """Each distinct item record as one ``key, value`` line of text."""
+    return _print(audit.print_lines(_tables(spark, data_dir).items), "printed-records")
 
 
 # Approximate statistics
@@ -376,17 +372,22 @@ def encode_results(res: DataFrame, trusted: DataFrame) -> DataFrame:
     )
 
 
-def print_order_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each final result as one ``order_id, json`` line of a text file.
+def _print(lines: DataFrame, name: str) -> DataFrame:
+    """Write the column ``line`` as text files and return the printed rows.
 
-    Returns the lines as written, with the order id that each begins with.
+    The rows are kept beside the text, since a line may hold line breaks.
     """
+    out = new_work_dir(lines.sparkSession, name)
+    rows = _write(lines, f"{out}/rows")
+    rows.select("line").write.text(f"{out}/text")
+    return rows
+
+
+def print_order_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each final result as one ``order_id, json`` line of text."""
     t = _tables(spark, data_dir)
     enc = encode_results(results.order_results(_items(t), _orders(t)), t.trusted)
-    out = new_work_dir(spark, "printed-results")
-    enc.select(F.concat(F.col("key"), F.lit(", "), F.col("value")).alias("line")).write.text(out)
-    written = spark.read.text(out).withColumnRenamed("value", "line")
-    return written.select(F.regexp_extract("line", r'(?s)^(.*?), \{"order":', 1).alias("order_id"), "line")
+    return _print(enc.select(F.col("key").alias("order_id"), F.concat("key", F.lit(", "), "value").alias("line")), "printed-results")
 
 
 def convert_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from ledgerline.operators import conform
 from ledgerline.plans.store import RESULT_SCHEMA_DDL, ResultStore
 from ledgerline.session import new_work_dir
-from ledgerline.sources.logs import ORDER_ITEM_LOG, LogTables
+from ledgerline.sources.logs import NEXT_ITEM_LOG, ORDER_ITEM_LOG, LogTables
 from ledgerline.streaming import results as sr
+from ledgerline.streaming.journal import item_adjustments
+from ledgerline.streaming.keyed_state import ORDER_STORES, keyed_events, last_batch, order_stores, process_by_key, read_store
+from ledgerline.streaming.keyed_state import OUTPUT_DDL as KEYED_STATE_DDL
 from ledgerline.streaming.runner import run_foreach_batch, run_to_files
 
 AGGREGATE_ITEMS_DDL = (
@@ -178,13 +181,17 @@ def join_items_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table")
 
 
-def join_item_order_streams(spark: SparkSession, data_dir: str, bound_seconds: int = 3600) -> DataFrame:
-    """Item and order record pairs within a time bound, appended as found."""
+def join_item_order_streams(spark: SparkSession, data_dir: str, bound_seconds: int = 3600, late: str = "7 days") -> DataFrame:
+    """Item and order record pairs within a time bound, appended as found.
+
+    ``late`` must exceed how late, in record time, a record may land; all state
+    older than that is dropped.
+    """
     from ledgerline.streaming.joins import item_order_pairs
 
     t = _streams(spark, data_dir)
     pairs = item_order_pairs(
-        sr.stream_valid_items(t.items, t.trusted), sr.stream_valid_orders(t.orders, t.trusted), bound_seconds
+        sr.stream_valid_items(t.items, t.trusted, late), sr.stream_valid_orders(t.orders, t.trusted, late), bound_seconds
     )
     out = new_work_dir(spark, "item-order-pairs")
     run_to_files(pairs, f"{out}/table", f"{out}/checkpoint")
@@ -196,10 +203,38 @@ def process_keyed_state(spark: SparkSession, data_dir: str, table: str | None =
 
     With the name of an existing table, the stores go on from its last run.
     """
-    from ledgerline.streaming.keyed_state import ORDER_STORES, OUTPUT_DDL, keyed_events, order_stores, process_by_key
+    store = open_store(spark, "keyed-state", table, KEYED_STATE_DDL)
+    _run_keyed_state(_streams(spark, data_dir), store)
+    return store.read()
 
-    t = _streams(spark, data_dir)
+
+def _run_keyed_state(t: LogTables, store: ResultStore) -> None:
     events = keyed_events(sr.stream_valid_items(t.items, t.trusted), sr.stream_valid_orders(t.orders, t.trusted))
-    store = open_store(spark, "keyed-state", table, OUTPUT_DDL)
-    keep_in_store(process_by_key(events, "order_id", order_stores, ORDER_STORES, OUTPUT_DDL), store)
-    return store.read()
+    keep_in_store(process_by_key(events, "order_id", order_stores, ORDER_STORES, KEYED_STATE_DDL), store)
+
+
+def item_adjustment_journal(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """What each item record adds to or takes from its orders, over two landings in turn.
+
+    The second run resumes where the first stopped, with the last record of
+    every item as its stores kept it.
+    """
+    out = open_store(spark, "item-adjustments", table).root
+    for log in (ORDER_ITEM_LOG, NEXT_ITEM_LOG):
+        t = LogTables.load_streams(spark, data_dir, item_log=log)
+        run_to_files(item_adjustments(t.items, t.trusted), f"{out}/table", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/table")
+
+
+def inspect_named_stores(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The stores of the keyed order function before and after the last landing of items."""
+    store = open_store(spark, "keyed-state", table, KEYED_STATE_DDL)
+    checkpoint = f"{store.root}/checkpoint"
+    _run_keyed_state(_streams(spark, data_dir), store)
+    before = last_batch(spark, checkpoint)
+    _run_keyed_state(LogTables.load_streams(spark, data_dir, item_log=NEXT_ITEM_LOG), store)
+    seen = lambda name, batch=None: read_store(spark, checkpoint, "items_seen", batch).select("key.order_id", F.col("value.count").alias(name))
+    status = F.when(~F.col("value.is_delete"), F.col("value.status"))
+    last = read_store(spark, checkpoint, "last_status").select("key.order_id", status.alias("last_status"))
+    found = seen("items_now").join(seen("items_before", before), "order_id", "left").join(last, "order_id", "left")
+    return found.select("order_id", "items_before", "items_now", "last_status")

@@ -35,6 +35,8 @@ LOOKUP_REQUESTS = T.StructType(
 
 ORDER_LOG = "order_log"
 ORDER_ITEM_LOG = "order_item_log"
+# The item log together with its next landing, as one log.
+NEXT_ITEM_LOG = "{order_item_log,order_item_log_next}"
 
 # Files that one micro-batch reads at most from each log.
 FILES_PER_BATCH = 512
@@ -57,7 +59,8 @@ def read_log_stream(spark: SparkSession, data_dir: str, name: str, max_files: in
     ``<name>-*.parquet``, each a file or a folder of part files. ``name`` may
     hold further alternatives, as in ``{log,log_next}``.
     """
-    reader = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", max_files)
+    # Files count as new however old they are: a late landing may carry an old date.
+    reader = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", max_files).option("maxFileAge", "36500d")
     return reader.parquet(os.path.join(data_dir, name + "{,-*}.parquet"))
 
 
@@ -120,9 +123,15 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def stream_distinct_records(records: DataFrame) -> DataFrame:
-    """Streaming form: state keyed by record id drops later copies."""
-    return records.dropDuplicates(RECORD_ID)
+def stream_distinct_records(records: DataFrame, late: str | None = None) -> DataFrame:
+    """Streaming form: state keyed by record id drops later copies.
+
+    With ``late``, how far behind the newest record time a record may land, ids
+    older than that leave the state.
+    """
+    if late is None:
+        return records.dropDuplicates(RECORD_ID)
+    return records.withWatermark("timestamp", late).dropDuplicates([*RECORD_ID, "timestamp"])
 
 
 def scan_topic(log: DataFrame) -> DataFrame:

@@ -23,21 +23,20 @@ def items_with_order_table(items: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def item_order_pairs(items: DataFrame, orders: DataFrame, bound_seconds: int = 3600, late: str = "7 days") -> DataFrame:
+def item_order_pairs(items: DataFrame, orders: DataFrame, bound_seconds: int = 3600) -> DataFrame:
     """Pairs of item and order record of one order within ``bound_seconds``.
 
-    Both sides carry a watermark on their record time, so join state is
-    dropped once neither side can still match it. ``late`` must exceed how
-    late, in record time, a record may land.
+    Both streams must carry a watermark on their record time, so that join
+    state is dropped once neither side can still match it.
     """
-    i = items.withWatermark("timestamp", late).select(
+    i = items.select(
         F.col("partition").alias("item_partition"),
         F.col("offset").alias("item_offset"),
         F.col("orderId").alias("_item_order"),
         "orderItemId",
         F.col("timestamp").alias("item_time"),
     )
-    o = orders.withWatermark("timestamp", late).where(~F.col("is_delete")).select(
+    o = orders.where(~F.col("is_delete")).select(
         F.col("partition").alias("order_partition"),
         F.col("offset").alias("order_offset"),
         "order_id",

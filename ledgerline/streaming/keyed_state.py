@@ -1,8 +1,9 @@
 """A user's function per key, with named, typed stores that persist.
 
 ``process_by_key`` calls the function once per key and micro-batch with the
-key's new rows and its stores. The stores live in the streaming checkpoint, so
-they survive a stop and restart.
+key's new rows and its stores. A store holds one value, or a map whose entries
+are read and written one by one. The stores live in the streaming checkpoint,
+so they survive a stop and restart, and ``read_store`` shows them as rows.
 
 ``order_stores`` is such a function. Per order id it keeps ``items_seen`` (a
 counter) and ``last_status`` (the status of the highest-offset valid order
@@ -18,12 +19,34 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-# A store's value is a tuple of its columns, or None while it is empty.
-Stores = dict[str, tuple | None]
+
+class MapStore:
+    """A persistent map from tuples to tuples; only the entries asked for are read."""
+
+    def __init__(self, state) -> None:
+        self._state = state
+
+    def get(self, key: tuple) -> tuple | None:
+        return tuple(self._state.getValue(key)) if self._state.containsKey(key) else None
+
+    def __setitem__(self, key: tuple, value: tuple) -> None:
+        self._state.updateValue(key, value)
+
+    def __delitem__(self, key: tuple) -> None:
+        self._state.removeKey(key)
+
+    def items(self) -> Iterator[tuple[tuple, tuple]]:
+        return ((tuple(key), tuple(value)) for key, value in self._state.iterator())
+
+
+# Columns of a store's value, or of a map's keys and of its values.
+StoreTypes = dict[str, str | tuple[str, str]]
+# A value is a tuple of its columns, or None while it is empty.
+Stores = dict[str, tuple | MapStore | None]
 KeyedFn = Callable[[tuple, Iterator[pd.DataFrame], Stores], pd.DataFrame]
 
 ORDER_STORES = {
@@ -36,15 +59,17 @@ OUTPUT_DDL = "order_id string, items_seen bigint, last_status string"
 class _KeyedFunction(StatefulProcessor):
     """Hands a function the values of its stores and keeps what it leaves in them."""
 
-    def __init__(self, function: KeyedFn, stores: dict[str, str]) -> None:
+    def __init__(self, function: KeyedFn, stores: StoreTypes) -> None:
         self.function, self.stores = function, stores
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.kept = {name: handle.getValueState(name, ddl) for name, ddl in self.stores.items()}
+        self.kept = {name: handle.getValueState(name, ddl) for name, ddl in self.stores.items() if isinstance(ddl, str)}
+        self.maps = {name: MapStore(handle.getMapState(name, *ddl)) for name, ddl in self.stores.items() if not isinstance(ddl, str)}
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         values = {name: tuple(kept.get()) if kept.exists() else None for name, kept in self.kept.items()}
         before = dict(values)
+        values |= self.maps
         yield self.function(key, rows, values)
         for name, kept in self.kept.items():
             if values[name] is None:
@@ -56,21 +81,46 @@ class _KeyedFunction(StatefulProcessor):
         pass
 
 
-def process_by_key(events: DataFrame, key: str, function: KeyedFn, stores: dict[str, str], output_ddl: str) -> DataFrame:
+def process_by_key(
+    events: DataFrame, key: str | list[str], function: KeyedFn, stores: StoreTypes, output_ddl: str, output_mode: str = "update"
+) -> DataFrame:
     """Run ``function(key, rows, stores)`` for every key of a stream with new rows.
 
-    ``stores`` maps store names to the DDL of their values. The function changes
-    the dict of values it is given; None empties a store. It returns the rows to
-    emit, which have the columns of ``output_ddl``.
+    ``stores`` maps store names to the DDL of their values, or to a pair of DDLs
+    for a map's keys and values. The function changes what it is given; None
+    empties a value. It returns the rows to emit, which have the columns of
+    ``output_ddl``. In output mode ``append`` they are final.
     """
-    return events.groupBy(key).transformWithStateInPandas(
+    if not callable(function):
+        raise TypeError("process_by_key needs a function of (key, rows, stores)")
+    return events.groupBy(*([key] if isinstance(key, str) else key)).transformWithStateInPandas(
         statefulProcessor=_KeyedFunction(function, stores),
         outputStructType=output_ddl,
-        outputMode="Update",
+        outputMode=output_mode.capitalize(),
         timeMode="None",
     )
 
 
+def read_store(spark: SparkSession, checkpoint: str, name: str, batch_id: int | None = None) -> DataFrame:
+    """The store ``name`` of a stream's keyed function as rows, now or as it stood after a batch.
+
+    Columns ``key`` and ``value``, and ``entry`` for a map, one row for each of its entries.
+    """
+    reader = spark.read.format("statestore").option("stateVarName", name)
+    if batch_id is not None:
+        reader = reader.option("batchId", batch_id)
+    rows = reader.load(checkpoint)
+    if "user_map_key" in rows.columns:
+        return rows.select("key", F.col("user_map_key").alias("entry"), F.col("user_map_value").alias("value"))
+    return rows.select("key", "value")
+
+
+def last_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The last batch that a stream has finished."""
+    commits = spark.read.format("text").load(f"{checkpoint}/commits")
+    return int(commits.select(F.max(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).cast("long"))).first()[0])
+
+
 def order_stores(key: tuple, rows: Iterator[pd.DataFrame], stores: Stores) -> pd.DataFrame:
     """Counts an order's items and tracks its latest status."""
     count = int(stores["items_seen"][0]) if stores["items_seen"] else 0

@@ -19,21 +19,21 @@ from pyspark.sql import functions as F
 from ledgerline.operators.conform import check_items, check_orders, item_struct
 from ledgerline.operators.results import line_amount
 from ledgerline.schemas import ORDER, ORDER_ITEM, RECORD_ID, TOTAL
-from ledgerline.sources.logs import distinct_records
+from ledgerline.sources.logs import distinct_records, stream_distinct_records
 
 
-def stream_valid_items(items: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Valid item records of a log stream, each record once."""
+def stream_valid_items(items: DataFrame, trusted: DataFrame, late: str | None = None) -> DataFrame:
+    """Valid item records of a log stream, each record once; ``late`` bounds the state by record time."""
     valid = check_items(items, trusted).where(F.col("reason").isNull())
     cols = [*RECORD_ID, "timestamp", "orderItemId", "orderId", "itemPrice", "itemQuantity"]
-    return distinct_records(valid.select(*cols))
+    return stream_distinct_records(valid.select(*cols), late)
 
 
-def stream_valid_orders(orders: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Valid order records and deletes of a log stream, each record once."""
+def stream_valid_orders(orders: DataFrame, trusted: DataFrame, late: str | None = None) -> DataFrame:
+    """Valid order records and deletes of a log stream, each record once; ``late`` bounds the state by record time."""
     valid = check_orders(orders, trusted).where(F.col("reason").isNull())
     cols = [*RECORD_ID, "timestamp", "order_id", "status", "is_delete"]
-    return distinct_records(valid.select(*cols))
+    return stream_distinct_records(valid.select(*cols), late)
 
 
 def stream_rejects(log: DataFrame, checker, trusted: DataFrame) -> DataFrame:
