@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.codecs import encode_value, result_json
 from ledgerline.functions.json_fields import exact_int, exact_money, parse_object, string_field
-from ledgerline.operators import approx, audit, conform, reports, results
+from ledgerline.operators import approx, audit, conform, reports, results, timeline
 from ledgerline.operators.allow_list import resolve_types, result_type_id
 from ledgerline.schemas import ENTITY_ORDER_RESULT, RECORD_ID
 from ledgerline.session import new_work_dir
 from ledgerline.sources import logs
 from ledgerline.sources.logs import LogTables, distinct_records, last_type_header, read_lookup_requests, table_path
+from ledgerline.sources.offsets import records_since, save_offsets
+from ledgerline.sources.shop import seed_logs
 
 
 def _tables(spark: SparkSession, data_dir: str) -> LogTables:
@@ -418,3 +420,48 @@ def process_records(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerline.operators.processors import identity, process_each, records_as_text
 
     return process_each(records_as_text(_tables(spark, data_dir).items), identity)
+
+
+# Results over time and from other tables
+
+
+def join_items_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item of both landings with its order's status when the item was recorded."""
+    t = _tables(spark, data_dir)
+    return timeline.items_with_order_versions(conform.valid_items(_both_landings(spark, data_dir), t.trusted), _orders(t))
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, items and money by status at the end of each day."""
+    t = _tables(spark, data_dir)
+    return timeline.daily_backlog(_items(t), _orders(t))
+
+
+def _both_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.read_log(spark, table_path(data_dir, logs.NEXT_ITEM_LOG))
+
+
+def totals_since_saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order totals over the items that landed after an earlier reader stopped."""
+    t = _tables(spark, data_dir)
+    saved = new_work_dir(spark, "reader-offsets")
+    offsets = save_offsets(t.items, f"{saved}/run=1")
+    log = _both_landings(spark, data_dir)
+    totals = results.order_totals(conform.valid_items(records_since(log, offsets), t.trusted))
+    save_offsets(log, f"{saved}/run=2")
+    return totals
+
+
+def results_from_shop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order results over logs that are seeded from the tables ``orders`` and ``lineitem``.
+
+    The item log is validated into ``items`` beside the logs, where rejected
+    lines stand apart with their reason.
+    """
+    trusted = _tables(spark, data_dir).trusted
+    folder = new_work_dir(spark, "shop-logs")
+    orders, lines = (spark.read.parquet(table_path(data_dir, name)) for name in ("orders", "lineitem"))
+    seed_logs(spark, orders, lines, trusted, folder)
+    t = LogTables(logs.read_log(spark, table_path(folder, logs.ORDER_LOG)), logs.read_log(spark, table_path(folder, logs.ORDER_ITEM_LOG)), trusted)
+    items = stage_items(t, f"{folder}/items").where("outcome = 'valid'")
+    return results.order_results(items, _orders(t))
