@@ -36,7 +36,8 @@ BEST = 2000
 # and how far below its expected count a phrase may stay there.
 SAMPLE_SHARE, STRETCH, SAMPLE_SLACK = 0.1, 64, 0.3
 UNKNOWN = "und"
-BLOCK_BYTES = 2 << 20
+# Text bytes that a task works on at once, and rows that it hands on at once.
+BLOCK_BYTES, BATCH_ROWS = 1 << 20, 1 << 16
 TABLE_BITS = 1 << 26
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -157,9 +158,11 @@ def _counted(docs: DataFrame, count: Callable[[Block], Iterator[pa.RecordBatch]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pc.fill_null(batch.column(1), "")
-            for start, stop in text_slices(texts, BLOCK_BYTES):
-                yield from count(Block(texts.slice(start, stop - start), batch.column(0).slice(start, stop - start)))
+            for start, stop in text_slices(batch.column(1), BLOCK_BYTES):
+                own = batch.slice(start, stop - start)
+                for rows in count(Block(pc.fill_null(own.column(1), ""), own.column(0))):
+                    for first in range(0, len(rows), BATCH_ROWS):
+                        yield rows.slice(first, BATCH_ROWS)
 
     return docs.mapInArrow(run, COUNTS_DDL)
 
