@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schemas import ENVELOPE, RECORD_ID, TYPE_HEADER
+from ledgerline.streaming.seen import first_records
 
 TRUSTED_TYPES = T.StructType(
     [
@@ -124,24 +125,22 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def stream_distinct_records(records: DataFrame, late: str | None = None) -> DataFrame:
-    """Streaming form: state keyed by record id drops later copies.
+    """Streaming form: a bitmap of the offsets seen drops later copies.
 
-    With ``late``, how far behind the newest record time a record may land, ids
-    older than that leave the state.
+    With ``late``, how far behind the newest record time a record may land, the
+    state holds record ids instead, and those older than that leave it.
     """
     if late is None:
-        return records.dropDuplicates(RECORD_ID)
+        return first_records(records)
     return records.withWatermark("timestamp", late).dropDuplicates([*RECORD_ID, "timestamp"])
 
 
 def scan_topic(log: DataFrame) -> DataFrame:
     """Decode a log into text key, text value, record time and type header.
 
-    One row per distinct record. Works on a batch or a streaming log; on a
-    stream the copies are removed within a watermark-free state keyed by
-    record id.
+    One row per distinct record. Works on a batch or a streaming log.
     """
-    return distinct_records(log).select(
+    decoded = log.select(
         "topic",
         "partition",
         "offset",
@@ -150,6 +149,7 @@ def scan_topic(log: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("value"),
         last_type_header(F.col("headers")).alias("type_id"),
     )
+    return distinct_records(decoded)
 
 
 def scan_logs(tables: LogTables) -> DataFrame:

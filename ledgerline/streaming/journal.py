@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.conform import check_items
 from ledgerline.schemas import RECORD_ID, TOTAL
 from ledgerline.streaming.keyed_state import Stores, process_by_key
+from ledgerline.streaming.seen import first_records
 
 # Parts of a log partition that are worked on side by side, each with a store of its own.
 SHARDS = 64
@@ -79,8 +80,8 @@ def item_adjustments(items_log: DataFrame, trusted: DataFrame) -> DataFrame:
     records = valid.select(*RECORD_ID, "key", F.col("orderId").alias("order_id"), F.col("itemPrice").alias("price"), F.col("itemQuantity").alias("quantity"))
     keyed = records.where("key is not null").withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(SHARDS)).cast("int"))
     replaced = process_by_key(keyed, ["topic", "partition", "shard"], replaced_records, ITEM_STORES, REPLACED_DDL, "append")
-    single = records.where("key is null").drop("key").dropDuplicates(RECORD_ID)
-    return _adjustments(replaced.unionByName(single, allowMissingColumns=True))
+    single = records.where("key is null").drop("key")
+    return _adjustments(replaced.unionByName(first_records(single), allowMissingColumns=True))
 
 
 # Worker code of this module travels with the task, so Python workers need

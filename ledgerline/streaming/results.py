@@ -7,8 +7,8 @@ compete for the latest state by (offset, partition). Whichever arrives
 first, a change on either log updates its order and the update is emitted
 in that micro-batch.
 
-Exact copies of a record are dropped by record id, however late they land. The
-ids seen stay in the state store, which keeps them on disk.
+Exact copies of a record are dropped by record id, however late they land. One
+bit for each offset remembers the records seen.
 """
 
 from __future__ import annotations
