@@ -20,6 +20,7 @@ from ledgerline.streaming.journal import item_adjustments
 from ledgerline.streaming.keyed_state import ORDER_STORES, keyed_events, last_batch, order_stores, process_by_key, read_store
 from ledgerline.streaming.keyed_state import OUTPUT_DDL as KEYED_STATE_DDL
 from ledgerline.streaming.runner import run_foreach_batch, run_to_files
+from ledgerline.streaming.waiting import RELEASED_DDL, released_items, waiting_items
 
 AGGREGATE_ITEMS_DDL = (
     "order_id string, order struct<orderId:string,status:string>, "
@@ -226,6 +227,20 @@ def item_adjustment_journal(spark: SparkSession, data_dir: str, table: str | Non
     return spark.read.parquet(f"{out}/table")
 
 
+def hold_items_for_order(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every valid item record, and whether it was passed on because its order is known or still waits.
+
+    With the name of an existing table, waiting items go on waiting from its last run.
+    """
+    t, out = _streams(spark, data_dir), open_store(spark, "held-items", table).root
+    released = released_items(sr.stream_valid_items(t.items, t.trusted), sr.stream_valid_orders(t.orders, t.trusted))
+    run_to_files(released, f"{out}/table", f"{out}/checkpoint")
+    passed = spark.read.schema(RELEASED_DDL).parquet(f"{out}/table").withColumn("released", F.lit(True))
+    held = waiting_items(spark, f"{out}/checkpoint").withColumn("released", F.lit(False))
+    columns = ["topic", "partition", "offset", "orderItemId", "orderId", "itemPrice", "itemQuantity", "released"]
+    return passed.unionByName(held).select(*columns)
+
+
 def inspect_named_stores(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The stores of the keyed order function before and after the last landing of items."""
     store = open_store(spark, "keyed-state", table, KEYED_STATE_DDL)

@@ -39,6 +39,9 @@ class MapStore:
     def __delitem__(self, key: tuple) -> None:
         self._state.removeKey(key)
 
+    def clear(self) -> None:
+        self._state.clear()
+
     def items(self) -> Iterator[tuple[tuple, tuple]]:
         return ((tuple(key), tuple(value)) for key, value in self._state.iterator())
 
@@ -47,7 +50,7 @@ class MapStore:
 StoreTypes = dict[str, str | tuple[str, str]]
 # A value is a tuple of its columns, or None while it is empty.
 Stores = dict[str, tuple | MapStore | None]
-KeyedFn = Callable[[tuple, Iterator[pd.DataFrame], Stores], pd.DataFrame]
+KeyedFn = Callable[[tuple, Iterator[pd.DataFrame], Stores], pd.DataFrame | Iterator[pd.DataFrame]]
 
 ORDER_STORES = {
     "items_seen": "count long",
@@ -70,7 +73,8 @@ class _KeyedFunction(StatefulProcessor):
         values = {name: tuple(kept.get()) if kept.exists() else None for name, kept in self.kept.items()}
         before = dict(values)
         values |= self.maps
-        yield self.function(key, rows, values)
+        made = self.function(key, rows, values)
+        yield from [made] if isinstance(made, pd.DataFrame) else made
         for name, kept in self.kept.items():
             if values[name] is None:
                 kept.clear()
@@ -88,8 +92,9 @@ def process_by_key(
 
     ``stores`` maps store names to the DDL of their values, or to a pair of DDLs
     for a map's keys and values. The function changes what it is given; None
-    empties a value. It returns the rows to emit, which have the columns of
-    ``output_ddl``. In output mode ``append`` they are final.
+    empties a value. It returns the rows to emit, as one frame or several in
+    turn, which have the columns of ``output_ddl``. In output mode ``append``
+    they are final.
     """
     if not callable(function):
         raise TypeError("process_by_key needs a function of (key, rows, stores)")
