@@ -17,7 +17,8 @@ then adds a pointer version; old snapshots stay until removed by an
 operator.
 
 Rows are partitioned by ``bucket = pmod(xxhash64(order_id), buckets)``, so
-a lookup of one id reads one bucket folder.
+a lookup of one id reads one bucket folder, and of its files, which are sorted
+by key, only the pages whose range holds the id.
 """
 
 from __future__ import annotations
@@ -27,10 +28,9 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ledgerline.schemas import RESULT_COLUMNS
-from ledgerline.session import new_work_dir, work_root
+from ledgerline.session import if_written, new_work_dir, work_root
 
 BUCKETS = 64
 RESULT_SCHEMA_DDL = (
@@ -72,10 +72,11 @@ class ResultStore:
 
         The rebalance hint lets adaptive execution split large buckets over
         several tasks and merge small ones, instead of every task writing a
-        file into every bucket folder.
+        file into every bucket folder. Files are sorted by key, so their page
+        statistics lead a lookup to the few pages that can hold its id.
         """
         bucketed = df.select(*self.columns).withColumn("bucket", bucket_of(F.col(self.columns[0]), self.buckets))
-        return bucketed.hint("rebalance", "bucket")
+        return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.columns[0])
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         """Upsert one batch of rows; a batch that readers already see is left as it is."""
@@ -104,10 +105,7 @@ class ResultStore:
     # Reading
 
     def _pointers(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("version long, doc string").json(f"{self.root}/pointer")
-        except AnalysisException:
-            return None
+        return if_written(lambda: self.spark.read.schema("version long, doc string").json(f"{self.root}/pointer"))
 
     def _pointer_version(self) -> int:
         p = self._pointers()
@@ -127,11 +125,8 @@ class ResultStore:
         return doc["snapshot"], int(doc["through_batch"])
 
     def _committed_batches(self, after: int) -> DataFrame | None:
-        try:
-            commits = self.spark.read.schema("batch long").json(f"{self.root}/commits")
-        except AnalysisException:
-            return None
-        return commits.where(F.col("batch") > after).select("batch").distinct()
+        commits = if_written(lambda: self.spark.read.schema("batch long").json(f"{self.root}/commits"))
+        return None if commits is None else commits.where(F.col("batch") > after).select("batch").distinct()
 
     def only_committed(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose column ``batch`` names a batch that readers see."""
@@ -153,12 +148,8 @@ class ResultStore:
             parts.append(self._bucket_filter(snap, buckets).withColumn("batch", F.lit(-1).cast("long")))
         committed = self._committed_batches(through)
         if committed is not None:
-            try:
-                batches = self.spark.read.schema(f"{self.schema_ddl}, batch long, bucket int").parquet(
-                    f"{self.root}/batches"
-                )
-            except AnalysisException:
-                batches = None
+            dated = f"{self.schema_ddl}, batch long, bucket int"
+            batches = if_written(lambda: self.spark.read.schema(dated).parquet(f"{self.root}/batches"))
             if batches is not None:
                 live = self._bucket_filter(batches, buckets).where(F.col("batch") > F.lit(through))
                 parts.append(live.join(committed, "batch", "left_semi"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import glob
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerline.plans import batch, serving
 from ledgerline.plans.store import ResultStore
 from ledgerline.sources.publish import publish_keyed
-from ledgerline.session import new_work_dir
+from ledgerline.session import if_written, new_work_dir
 
 
 def _rows(df):
@@ -27,6 +32,21 @@ def test_lookup_reads_one_bucket_and_respects_exact_text(spark, sf0001):
     assert serving.lookup_one_order(store, "").count() == 0
 
 
+def test_lookup_skips_pages_of_sorted_files(spark, sf0001):
+    store = serving.stored_results(spark, sf0001)
+    files = glob.glob(f"{store.root}/snapshots/*/bucket=*/*.parquet")
+    keys = [pq.ParquetFile(file).read(["order_id"]).column(0).to_pylist() for file in files]
+    assert all(own == sorted(own, key=lambda k: k.encode()) for own in keys) and max(map(len, keys)) > 1
+    found = serving.lookup_one_order(store, keys[0][0])
+    assert "EqualTo(order_id," in found._jdf.queryExecution().executedPlan().toString() and found.count() == 1
+
+
+def test_only_a_missing_path_counts_as_unwritten(spark):
+    assert if_written(lambda: spark.read.schema("a int").parquet(new_work_dir(spark, "absent"))) is None
+    with pytest.raises(AnalysisException):
+        if_written(lambda: spark.range(1).select("absent"))
+
+
 def test_batches_compaction_and_replay(spark, sf0001):
     results = batch.order_results_frame(spark, sf0001)
     store = ResultStore.create(spark, "compaction")
