@@ -17,7 +17,7 @@ from ledgerline.session import new_work_dir
 from ledgerline.sources.logs import NEXT_ITEM_LOG, ORDER_ITEM_LOG, LogTables
 from ledgerline.streaming import results as sr
 from ledgerline.streaming.journal import item_adjustments
-from ledgerline.streaming.keyed_state import ORDER_STORES, keyed_events, last_batch, order_stores, process_by_key, read_store
+from ledgerline.streaming.keyed_state import KEY_BUCKETS, ORDER_STORES, keyed_events, last_batch, order_stores, process_by_key, read_store
 from ledgerline.streaming.keyed_state import OUTPUT_DDL as KEYED_STATE_DDL
 from ledgerline.streaming.runner import run_foreach_batch, run_to_files
 from ledgerline.streaming.waiting import RELEASED_DDL, released_items, waiting_items
@@ -211,7 +211,7 @@ def process_keyed_state(spark: SparkSession, data_dir: str, table: str | None =
 
 def _run_keyed_state(t: LogTables, store: ResultStore) -> None:
     events = keyed_events(sr.stream_valid_items(t.items, t.trusted), sr.stream_valid_orders(t.orders, t.trusted))
-    keep_in_store(process_by_key(events, "order_id", order_stores, ORDER_STORES, KEYED_STATE_DDL), store)
+    keep_in_store(process_by_key(events, "order_id", order_stores, ORDER_STORES, KEYED_STATE_DDL, buckets=KEY_BUCKETS), store)
 
 
 def item_adjustment_journal(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
