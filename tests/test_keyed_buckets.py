@@ -5,7 +5,9 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import types as T
 
-from ledgerline.streaming.keyed_state import ORDER_STORES, _BucketFunction, order_stores
+from ledgerline.session import new_work_dir
+from ledgerline.streaming.keyed_state import ORDER_STORES, _BucketFunction, order_stores, process_by_key, read_store
+from ledgerline.streaming.runner import run_foreach_batch
 
 
 class CountedValue:
@@ -46,3 +48,20 @@ def test_many_orders_share_a_few_store_calls(spark):
     assert len(got) == 501
     assert (got["o0"], got["o1"], got["o2"], got["new"]) == ([2, None], [3, "pending"], [2, None], [0, "pending"])
     assert all(store.calls <= 6 for store in orders.kept.values())
+
+
+def test_stores_of_a_bucket_are_read_by_key_before_and_after_a_landing(spark):
+    root = new_work_dir(spark, "buckets")
+    for rows in ([("a", 1), ("b", 1)], [("b", 2), ("c", 3)]):
+        spark.createDataFrame(rows, "letter string, n long").coalesce(1).write.mode("append").parquet(f"{root}/in")
+        events = spark.readStream.schema("letter string, n long").parquet(f"{root}/in")
+
+        def total(key, rows, stores):
+            stores["sum"] = ((stores["sum"] or (0,))[0] + sum(int(batch["n"].sum()) for batch in rows),)
+            return [(key[0], stores["sum"][0])]
+
+        kept = process_by_key(events, "letter", total, {"sum": "n long"}, "letter string, n long", buckets=1)
+        run_foreach_batch(kept, lambda df, _: df.collect(), f"{root}/checkpoint")
+    seen = lambda at: {tuple(r) for r in read_store(spark, f"{root}/checkpoint", "sum", at).select("key.letter", "value.n").collect()}
+    assert seen(0) == {("a", 1), ("b", 1)}
+    assert seen(None) == {("a", 1), ("b", 3), ("c", 3)}
