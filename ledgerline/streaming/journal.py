@@ -3,7 +3,7 @@
 An item that is sent again replaces its record before. Changing its price or
 quantity adjusts its order by the difference; moving it to another order takes
 it from one and adds it to the other. The last record of every item is kept in
-a map store, so adjustments go on across batches, stops and restarts.
+a store, so adjustments go on across batches, stops and restarts.
 """
 
 from __future__ import annotations
@@ -21,10 +21,14 @@ from ledgerline.schemas import RECORD_ID, TOTAL
 from ledgerline.streaming.keyed_state import Stores, process_by_key
 from ledgerline.streaming.seen import first_records
 
-# Parts of a log partition that are worked on side by side, each with a store of its own.
-SHARDS = 64
+# Parts of a log partition that are worked on side by side. Each keeps the last
+# records of its items as columns, read and written at once.
+SHARDS = 1024
 
-ITEM_STORES = {"last_record": ("key binary", "offset long, order_id string, price decimal(18,2), quantity int")}
+ITEM_STORES = {
+    "last_record": "key array<binary>, offset array<long>, order_id array<string>, price array<decimal(18,2)>, quantity array<int>"
+}
+RECORD_COLUMNS = ["key", "offset", "order_id", "price", "quantity"]
 REPLACED_DDL = (
     "topic string, partition int, offset long, order_id string, price decimal(18,2), quantity int, "
     "old_offset long, old_order_id string, old_price decimal(18,2), old_quantity int"
@@ -37,20 +41,20 @@ def replaced_records(key: tuple, rows: Iterator[pd.DataFrame], stores: Stores) -
     Records come in offset order from batch to batch. One that is not behind the
     last record of its item is a copy and changes nothing.
     """
-    new = pd.concat(rows, ignore_index=True).sort_values("offset", kind="stable").drop_duplicates("offset")
-    last, found = stores["last_record"], []
-    columns = ["offset", "order_id", "price", "quantity"]
-    for item, own in new.groupby("key", sort=False):
-        item = (bytes(item),)
-        before = last.get(item)
-        records = [record for record in own[columns].itertuples(index=False, name=None) if before is None or record[0] > before[0]]
-        for record in records:
-            found.append((*key[:2], *record, *(before or (None,) * 4)))
-            before = record
-        if records:
-            last[item] = (int(before[0]), before[1], before[2], int(before[3]))
-    made = pd.DataFrame(found, columns=["topic", "partition", *columns, *(f"old_{c}" for c in columns)])
-    return made.astype({"old_offset": "Int64", "old_quantity": "Int64"})
+    new = pd.concat(rows, ignore_index=True)[RECORD_COLUMNS].drop_duplicates("offset")
+    new["key"] = new["key"].map(bytes)
+    last = pd.DataFrame(dict(zip(RECORD_COLUMNS, stores["last_record"] or [[]] * len(RECORD_COLUMNS))))
+    last["key"] = last["key"].map(bytes)
+    new = new[~(new["offset"] <= new["key"].map(dict(zip(last["key"], last["offset"]))))]
+    both = pd.concat([last.assign(new=False), new.assign(new=True)] if len(last) else [new.assign(new=True)], ignore_index=True)
+    both = both.sort_values("offset", kind="stable")
+    old = both.groupby("key", sort=False)[RECORD_COLUMNS[1:]].shift(1).add_prefix("old_")
+    made = both.join(old)[both["new"]].drop(columns=["key", "new"]).astype({"old_offset": "Int64", "old_quantity": "Int64"})
+    kept = both.drop_duplicates("key", keep="last")
+    stores["last_record"] = tuple(kept[column].tolist() for column in RECORD_COLUMNS)
+    made.insert(0, "topic", key[0])
+    made.insert(1, "partition", key[1])
+    return made
 
 
 def _adjustments(replaced: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pandas as pd
 from pyspark.sql import types as T
 
 from ledgerline.session import new_work_dir
+from ledgerline.streaming.journal import replaced_records
 from ledgerline.streaming.keyed_state import ORDER_STORES, _BucketFunction, order_stores, process_by_key, read_store
 from ledgerline.streaming.runner import run_foreach_batch
 
@@ -65,3 +68,16 @@ def test_stores_of_a_bucket_are_read_by_key_before_and_after_a_landing(spark):
     seen = lambda at: {tuple(r) for r in read_store(spark, f"{root}/checkpoint", "sum", at).select("key.letter", "value.n").collect()}
     assert seen(0) == {("a", 1), ("b", 1)}
     assert seen(None) == {("a", 1), ("b", 3), ("c", 3)}
+
+
+def test_replaced_records_are_kept_in_one_value():
+    stores = {"last_record": None}
+    frame = lambda rows: iter([pd.DataFrame(rows, columns=["key", "offset", "order_id", "price", "quantity"])])
+    d = Decimal
+    first = [(b"%d" % n, n, "a", d("1.00"), 1) for n in range(1000)] + [(b"7", 1000, "b", d("2.00"), 3)]
+    assert len(replaced_records(("items", 0, 0), frame(first), stores)) == 1001
+    # A copy of an earlier record, and two new ones of one item.
+    again = [first[7], (b"7", 1002, "c", d("3.00"), 1), (b"7", 1001, "b", d("2.00"), 4)]
+    made = replaced_records(("items", 0, 0), frame(again), stores)
+    assert made[["offset", "order_id", "old_offset", "old_order_id", "old_quantity"]].values.tolist() == [[1001, "b", 1000, "b", 3], [1002, "c", 1001, "b", 4]]
+    assert len(stores["last_record"][0]) == 1000
