@@ -11,6 +11,7 @@ from ledgerline.session import new_work_dir
 from ledgerline.streaming.journal import replaced_records
 from ledgerline.streaming.keyed_state import ORDER_STORES, _BucketFunction, order_stores, process_by_key, read_store
 from ledgerline.streaming.runner import run_foreach_batch
+from ledgerline.streaming.waiting import release_known
 
 
 class CountedValue:
@@ -81,3 +82,40 @@ def test_replaced_records_are_kept_in_one_value():
     made = replaced_records(("items", 0, 0), frame(again), stores)
     assert made[["offset", "order_id", "old_offset", "old_order_id", "old_quantity"]].values.tolist() == [[1001, "b", 1000, "b", 3], [1002, "c", 1001, "b", 4]]
     assert len(stores["last_record"][0]) == 1000
+
+
+class CountedMap(dict):
+    """A map store in memory that counts its calls."""
+
+    calls = 0
+
+    def keys(self) -> list:
+        self.calls += 1
+        return list(super().keys())
+
+    def get(self, key):
+        self.calls += 1
+        return super().get(key)
+
+    def __setitem__(self, key, value) -> None:
+        self.calls += 1
+        super().__setitem__(key, value)
+
+
+def test_items_wait_in_blocks():
+    columns = ["order_id", "is_order", "topic", "partition", "offset", "orderItemId", "itemPrice", "itemQuantity"]
+    item = lambda n, order: (order, False, "items", 0, n, f"i{n}", Decimal("1.00"), 1)
+    order = lambda name: (name, True, "orders", 0, 0, "", Decimal("0.00"), 0)
+    stores = {"known": None, "waiting": CountedMap()}
+
+    def passed(rows):
+        frames = iter([pd.DataFrame(rows[at : at + 7000], columns=columns) for at in range(0, len(rows), 7000)])
+        return sorted(offset for made in release_known((0,), frames, stores) for offset in made["offset"])
+
+    held = lambda: sorted(offset for block in stores["waiting"].values() for offset in block[2])
+    assert passed([item(n, "ab"[n % 2]) for n in range(25_000)]) == []
+    assert passed([item(25_000, "a"), item(25_001, "c"), order("a")]) == [*range(0, 25_000, 2), 25_000]
+    assert held() == [*range(1, 25_000, 2), 25_001]
+    assert passed([item(25_002, "a"), order("b")]) == [*range(1, 25_000, 2), 25_002]
+    assert held() == [25_001]
+    assert stores["waiting"].calls < 50
