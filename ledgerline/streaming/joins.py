@@ -28,13 +28,20 @@ def item_order_pairs(items: DataFrame, orders: DataFrame, bound_seconds: int = 3
 
     Both streams must carry a watermark on their record time, so that join
     state is dropped once neither side can still match it.
+
+    Records meet by order and stretch of time, so that one order with many items
+    is spread over tasks. An order record goes to every stretch within its bound,
+    an item to its own only.
     """
+    stretch = max(int(bound_seconds), 1)
+    at = lambda shift: F.floor((F.unix_seconds("timestamp") + shift) / stretch)
     i = items.select(
         F.col("partition").alias("item_partition"),
         F.col("offset").alias("item_offset"),
         F.col("orderId").alias("_item_order"),
         "orderItemId",
         F.col("timestamp").alias("item_time"),
+        at(0).alias("_item_stretch"),
     )
     o = orders.where(~F.col("is_delete")).select(
         F.col("partition").alias("order_partition"),
@@ -42,10 +49,13 @@ def item_order_pairs(items: DataFrame, orders: DataFrame, bound_seconds: int = 3
         "order_id",
         "status",
         F.col("timestamp").alias("order_time"),
+        # Times have fractions of seconds, which may reach one second further.
+        F.explode(F.sequence(at(-int(bound_seconds)), at(int(bound_seconds) + 1))).alias("_order_stretch"),
     )
     bound = F.expr(f"INTERVAL {int(bound_seconds)} SECONDS")
     cond = (
         (F.col("_item_order") == F.col("order_id"))
+        & (F.col("_item_stretch") == F.col("_order_stretch"))
         & (F.col("order_time") >= F.col("item_time") - bound)
         & (F.col("order_time") <= F.col("item_time") + bound)
     )

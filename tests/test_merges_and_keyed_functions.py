@@ -6,11 +6,13 @@ import os
 import tempfile
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from ledgerline.operators.approx import heavy_hitters
 from ledgerline.plans import stream
 from ledgerline.plans.incremental import IncrementalResults
 from ledgerline.session import new_work_dir
+from ledgerline.streaming.joins import item_order_pairs
 from ledgerline.streaming.keyed_state import process_by_key
 from ledgerline.streaming.runner import PARTITIONS, run_foreach_batch
 from tests import records as R
@@ -115,3 +117,19 @@ def test_heavy_hitters_in_one_pass(spark):
     assert got.keys() == {"hot", "warm"}
     assert abs(got["hot"] - 10_000) <= 40 and abs(got["warm"] - 2_000) <= 40
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+
+
+def test_pairs_of_one_order_are_spread_and_keep_their_bound(spark):
+    """Made-up records of one order; times are tenths of seconds."""
+    at = "timestamp_millis(id * 100) AS timestamp"
+    items = spark.range(-300, 300, 7).selectExpr("0 AS partition", "id AS offset", "'a' AS orderId", "'i' AS orderItemId", at)
+    orders = spark.range(-300, 300, 11).selectExpr("0 AS partition", "id AS offset", "'a' AS order_id", "'pending' AS status", "false AS is_delete", at)
+    for bound in (0, 3):
+        pairs = item_order_pairs(items, orders.hint("shuffle_hash"), bound)
+        got = sorted((r.item_offset, r.order_offset) for r in pairs.collect())
+        assert got == [(i, o) for i in range(-300, 300, 7) for o in range(-300, 300, 11) if abs(i - o) <= bound * 10]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert pairs.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
