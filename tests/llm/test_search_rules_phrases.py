@@ -160,3 +160,15 @@ def test_phrases_equal_brute_force(spark, least):
     found = phrases.cohesive_phrases(docs, least, 50, lang="tongue")
     assert sorted(tuple(r) for r in found.collect()) == mined(rows, least, 50)
     assert phrases.cohesive_phrases(docs.limit(0), least, lang="tongue").count() == 0
+
+
+def test_rare_phrases_are_never_rows(spark):
+    random = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(200)]
+    texts = ["once more " + " ".join(random.choice(words, 200)) for _ in range(120)]
+    docs = spark.createDataFrame([("x", t) for t in texts], "lang string, text string").coalesce(1)
+    proposed = phrases.PhraseSet(phrases.sampled_phrases(docs, 3))
+    possible = phrases.PhraseSet(phrases.possible_phrases(docs, proposed, 60))
+    found = {r.phrase: r["count"] for r in phrases.phrase_counts(docs, proposed, possible).where("size > 1").collect()}
+    # Of over 20,000 pairs, few pass the bit tables by chance.
+    assert found["once more"] == 120 and len(found) < 100
