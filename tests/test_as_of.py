@@ -42,3 +42,9 @@ def test_equals_joining_every_request_with_all_it_sees(spark, sf0001):
     want = counted.join(latest, "request_id", "left").select("request_id", F.when(~F.col("o.is_delete"), F.col("o.status")), "n", "total")
     got = serving.lookup_results_as_of(spark, sf0001).select("request_id", "status", "item_count", "total_amount")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []
+
+
+def test_item_ids_do_not_move_between_tasks(spark, sf0001):
+    plan = serving.lookup_results_as_of(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "hashpartitioning(" in line and "offset#" in line]
+    assert moved and not [line for line in moved if "orderItemId" in line]
