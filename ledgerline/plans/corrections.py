@@ -13,7 +13,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.conform import valid_items, valid_order_records
+from ledgerline.operators.conform import landed_items, landed_order_records
 from ledgerline.operators.reports import dedupe_item_records
 from ledgerline.operators.results import item_results, order_status
 from ledgerline.plans.store import ResultStore
@@ -54,12 +54,12 @@ class CorrectedResults:
     def merge(self, items_log: DataFrame, order_records: DataFrame, trusted: DataFrame) -> DataFrame:
         """Merge a landing of items and return the orders whose items it changed, before and after.
 
-        ``order_records`` are all valid order records, which give the changed
-        orders their status. Results are written before the item table. If a
+        ``order_records`` are all valid order records, copies or not, which give
+        the changed orders their status. Results are written before the item table. If a
         merge dies in between, the next one finds the same corrections and
         arrives at the same rows.
         """
-        newer = self._keep(self._newer_items(dedupe_item_records(valid_items(items_log, trusted))), "newer-items")
+        newer = self._keep(self._newer_items(dedupe_item_records(landed_items(items_log, trusted))), "newer-items")
         changed = newer.where(~F.struct(*VALUES).eqNullSafe(F.col("old")))
         touched = changed.select(F.explode(F.array("orderId", "old.orderId")).alias("order_id")).where("order_id is not null").distinct()
         before = self.read().join(touched, "order_id", "left_semi")
@@ -99,7 +99,7 @@ def _changes(merged: DataFrame) -> DataFrame:
 def merge_item_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the next landing of items changes in the stored results, before and after."""
     t = LogTables.load(spark, data_dir)
-    orders = valid_order_records(t.orders, t.trusted)
+    orders = landed_order_records(t.orders, t.trusted)
     table = CorrectedResults(spark, new_work_dir(spark, "corrected-results"))
     table.merge(t.items, orders, t.trusted)
     return table.merge(read_log(spark, table_path(data_dir, "order_item_log_next")), orders, t.trusted)

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerline.operators.conform import valid_items, valid_order_records
+from ledgerline.operators.conform import landed_items, valid_items, valid_order_records
 from ledgerline.operators.reports import dedupe_item_records
 from ledgerline.operators.results import order_results
 from ledgerline.plans import stream
@@ -79,3 +79,12 @@ def test_items_wait_for_their_order_across_restarts(spark):
             assert len({r.offset for r in found}) == len(found)
             waits.append((len(found), sorted(r.offset for r in found if not r.released)))
     assert waits == [(3, [2, 3]), (5, [2, 3, 5]), (5, [3]), (7, [3, 7])]
+
+
+def test_copies_neither_change_a_merge_nor_move_twice(spark):
+    trusted = R.trusted_types(spark)
+    items = R.log(spark, [R.item(1, "i", "a", "2.00", "1"), R.item(2, "i", "b", "3.00", "1"), R.item(2, "i", "b", "3.00", "1")])
+    landed = dedupe_item_records(landed_items(items, trusted))
+    moved = [line for line in landed._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(" in line]
+    assert any("orderItemId" in line for line in moved) and not any("offset#" in line for line in moved)
+    assert _rows(landed) == _rows(dedupe_item_records(valid_items(items, trusted))) != []
