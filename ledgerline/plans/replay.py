@@ -40,14 +40,15 @@ class Quarantine:
     def replace(self, orders: DataFrame, items: DataFrame, trusted: DataFrame) -> None:
         """Hold the rejected records of two logs, and nothing else, from now on."""
         path = new_work_dir(self.spark, "quarantined")
-        held = _rejected(orders, check_orders(orders, trusted), ORDERS).union(_rejected(items, check_items(items, trusted), ITEMS))
+        rest = ("timestampType", "headers")
+        held = _rejected(check_orders(orders, trusted, rest), ORDERS).union(_rejected(check_items(items, trusted, rest), ITEMS))
         held.write.parquet(path)
         self.versions.publish("quarantine", path)
 
 
-def _rejected(log: DataFrame, checked: DataFrame, name: str) -> DataFrame:
-    reasons = checked.where("reason is not null").select(*RECORD_ID, "reason").distinct()
-    return log.join(reasons, RECORD_ID).dropDuplicates(RECORD_ID).select(F.lit(name).alias("log"), *ENVELOPE.names, "reason")
+def _rejected(checked: DataFrame, name: str) -> DataFrame:
+    held = checked.where("reason is not null").select(F.lit(name).alias("log"), *ENVELOPE.names, "reason")
+    return held.dropDuplicates(RECORD_ID)
 
 
 def new_type_pairs(log: DataFrame, trusted: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from ledgerline.functions.json_fields import parse_object
 from ledgerline.functions.time import iso_utc
 from ledgerline.operators import timeline
-from ledgerline.operators.conform import valid_items, valid_order_records
+from ledgerline.operators.conform import check_items, valid_items, valid_order_records
 from ledgerline.operators.results import order_results
 from ledgerline.plans import batch, stream
 from ledgerline.plans.incremental import IncrementalResults
-from ledgerline.plans.replay import Quarantine, new_type_pairs, replay
+from ledgerline.plans.replay import Quarantine, _rejected, new_type_pairs, replay
 from ledgerline.session import new_work_dir
 from ledgerline.sources.offsets import records_since, save_offsets
 from ledgerline.sources.shop import exact_cents, whole_number
@@ -196,3 +196,10 @@ def test_status_counts_by_offset_among_records_up_to_a_time(spark):
         (day(2), None, 2, 5, 5 * price),
         (day(3), None, 2, 6, 6 * price),
     ]
+
+
+def test_quarantine_takes_whole_envelopes_without_reading_the_log_again(spark):
+    log = R.log(spark, [R.item(0, "i", "a"), R.item(1, "j", "a", type_id="other"), R.item(1, "j", "a", type_id="other")])
+    held = _rejected(check_items(log, R.trusted_types(spark), ("timestampType", "headers")), "items")
+    assert _rows(held) == [("items", *log.where("offset = 1").first(), "bad_type")]
+    assert "SortMergeJoin" not in held._jdf.queryExecution().toString()
