@@ -202,4 +202,5 @@ def test_quarantine_takes_whole_envelopes_without_reading_the_log_again(spark):
     log = R.log(spark, [R.item(0, "i", "a"), R.item(1, "j", "a", type_id="other"), R.item(1, "j", "a", type_id="other")])
     held = _rejected(check_items(log, R.trusted_types(spark), ("timestampType", "headers")), "items")
     assert _rows(held) == [("items", *log.where("offset = 1").first(), "bad_type")]
-    assert "SortMergeJoin" not in held._jdf.queryExecution().toString()
+    joins = [line for line in held._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert not [line for line in joins if "offset#" in line]
