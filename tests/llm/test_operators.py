@@ -161,6 +161,37 @@ def test_near_duplicates_meet_beside_a_less_similar_text(spark):
     assert [i for i in range(0, 900, 3) if classes[i + 1] != classes[i + 2]] == []
 
 
+def test_near_duplicates_among_many_classes_of_a_bucket(spark):
+    random, common = np.random.default_rng(5), prose(1, 150)
+    texts = []
+    for i in range(1200):
+        first = f"{common} {' '.join(f'w{n}' for n in random.integers(0, 10**9, 14))}".split()
+        second = first.copy()
+        first[int(random.integers(5, 70))], second[int(random.integers(75, 145))] = f"a{i}", f"b{i}"
+        texts += [" ".join(first), " ".join(second)]  # similarity 0.88, and less than 0.8 to all others
+    rows = [(i, t, None, None, None) for i, t in enumerate(texts)]
+    classes = {r.doc_id: r.class_id for r in near.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [i for i in range(0, len(rows), 2) if (classes[i], classes[i + 1]) != (i, i)] == []
+
+
+def test_links_between_parts_of_a_large_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near, "PART_BYTES", 4000)
+    random, rows = np.random.default_rng(6), []
+    for i in range(40):  # even ones are alike, the others are in pairs
+        words = prose(2 if i % 2 == 0 else 100 + i // 4, 100).split()
+        words[int(random.integers(100))] = f"own{i}"
+        label = b"main" if i % 4 == 0 else b"%d" % i
+        rows.append((7, 0, b"%d" % i, [1] * near.SAMPLES, label, 40, b"main", " ".join(words)))
+    columns = "key long, band int, node binary, samples array<int>, label binary, n long, main binary, text string"
+    table = spark.createDataFrame(rows, columns)
+    links = near.bucket_links(table.drop("text"), table.select("node", "text"), near.Weights(np.zeros(0, np.uint64), np.zeros(0)), 0.8)
+    known = spark.createDataFrame([(b"0", b"%d" % i) for i in range(4, 40, 4)], "a binary, b binary")
+    groups: dict[bytes, set[int]] = {}
+    for row in components(links.union(known)).collect():
+        groups.setdefault(row.label, set()).add(int(row.node))
+    assert sorted(map(sorted, groups.values())) == sorted([list(range(0, 40, 2)), *([i, i + 2] for i in range(1, 40, 4))])
+
+
 def test_near_duplicates_of_an_empty_table(odd):
     assert near.near_duplicates(odd.limit(0)).collect() == []
 
