@@ -211,7 +211,8 @@ def process_keyed_state(spark: SparkSession, data_dir: str, table: str | None =
 
 def _run_keyed_state(t: LogTables, store: ResultStore) -> None:
     events = keyed_events(sr.stream_valid_items(t.items, t.trusted), sr.stream_valid_orders(t.orders, t.trusted))
-    keep_in_store(process_by_key(events, "order_id", order_stores, ORDER_STORES, KEYED_STATE_DDL, buckets=KEY_BUCKETS), store)
+    kept = process_by_key(events, "order_id", order_stores, ORDER_STORES, KEYED_STATE_DDL, buckets=KEY_BUCKETS, arrays=True)
+    keep_in_store(kept, store)
 
 
 def item_adjustment_journal(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -59,7 +59,9 @@ class MapStore:
 StoreTypes = dict[str, str | tuple[str, str]]
 # A value is a tuple of its columns, or None while it is empty.
 Stores = dict[str, tuple | MapStore | None]
-KeyedFn = Callable[[tuple, Iterator[pd.DataFrame], Stores], pd.DataFrame | Iterator[pd.DataFrame] | list[tuple]]
+# A key's new rows, as frames or as arrays by column name.
+Rows = Iterator[pd.DataFrame] | Iterator[dict[str, np.ndarray]]
+KeyedFn = Callable[[tuple, Rows, Stores], pd.DataFrame | Iterator[pd.DataFrame] | list[tuple]]
 
 BUCKET = "_bucket"
 # Buckets for orders or items: few enough to cost little, many enough to stay small.
@@ -107,23 +109,25 @@ class _KeyedFunction(StatefulProcessor):
 class _BucketFunction(StatefulProcessor):
     """Runs a function for every key of a bucket and keeps the values of all its keys together."""
 
-    def __init__(self, function: KeyedFn, keys: T.StructType, stores: StoreTypes, columns: list[str]) -> None:
-        self.function, self.keys, self.columns = function, keys.names, columns
+    def __init__(self, function: KeyedFn, keys: T.StructType, stores: StoreTypes, columns: list[str], arrays: bool = False) -> None:
+        self.function, self.keys, self.columns, self.arrays = function, keys.names, columns, arrays
         entry = lambda ddl: T.StructType().add("key", keys).add("value", T.StructType.fromDDL(ddl))
         self.stores = {name: T.StructType().add("entries", T.ArrayType(entry(ddl))) for name, ddl in stores.items()}
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.kept = {name: handle.getValueState(name, schema) for name, schema in self.stores.items()}
 
-    def _rows_by_key(self, rows: Iterator[pd.DataFrame]) -> dict[tuple, list[pd.DataFrame]]:
-        found: dict[tuple, list[pd.DataFrame]] = {}
+    def _rows_by_key(self, rows: Iterator[pd.DataFrame]) -> dict[tuple, list]:
+        found: dict[tuple, list] = {}
         for batch in rows:
             codes = batch.groupby(self.keys, sort=False, dropna=False).ngroup().to_numpy()
             order = np.argsort(codes, kind="stable")
             batch, starts = batch.iloc[order], np.flatnonzero(np.diff(codes[order], prepend=-1))
             keys = batch[self.keys].iloc[starts].itertuples(index=False, name=None)
-            for key, start, end in zip(keys, starts, [*starts[1:], len(batch)]):
-                found.setdefault(key, []).append(batch.iloc[start:end])
+            columns = {name: batch[name].to_numpy() for name in batch.columns} if self.arrays else {}
+            for key, start, end in zip(keys, starts.tolist(), [*starts[1:].tolist(), len(batch)]):
+                own = {name: values[start:end] for name, values in columns.items()} if self.arrays else batch.iloc[start:end]
+                found.setdefault(key, []).append(own)
         return found
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
@@ -162,6 +166,7 @@ def process_by_key(
     output_ddl: str,
     output_mode: str = "update",
     buckets: int | None = None,
+    arrays: bool = False,
 ) -> DataFrame:
     """Run ``function(key, rows, stores)`` for every key of a stream with new rows.
 
@@ -174,14 +179,18 @@ def process_by_key(
     ``buckets`` is for many keys with few rows each: keys are worked on in so many
     groups. A group's new rows and stores are in memory together, and its stores
     hold single values, no maps. A checkpoint keeps the number it began with.
+    With ``arrays``, the function gets its rows as dicts of arrays by column name.
+    Making a frame for a few rows takes longer than most functions.
     """
+    if arrays and buckets is None:
+        raise ValueError("rows come as arrays only with buckets")
     if not callable(function):
         raise TypeError("process_by_key needs a function of (key, rows, stores)")
     keys = [key] if isinstance(key, str) else key
     columns = (T.StructType.fromDDL(output_ddl) if isinstance(output_ddl, str) else output_ddl).names
     processor: StatefulProcessor = _KeyedFunction(function, stores, columns)
     if buckets is not None:
-        processor = _BucketFunction(function, events.select(*keys).schema, stores, columns)
+        processor = _BucketFunction(function, events.select(*keys).schema, stores, columns, arrays)
         events = events.withColumn(BUCKET, bucket_of(keys, buckets))
         keys = [BUCKET]
     return events.groupBy(*keys).transformWithStateInPandas(
@@ -214,16 +223,17 @@ def last_batch(spark: SparkSession, checkpoint: str) -> int:
     return int(commits.select(F.max(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).cast("long"))).first()[0])
 
 
-def order_stores(key: tuple, rows: Iterator[pd.DataFrame], stores: Stores) -> list[tuple]:
+def order_stores(key: tuple, rows: Rows, stores: Stores) -> list[tuple]:
     """Counts an order's items and tracks its latest status."""
     count = int(stores["items_seen"][0]) if stores["items_seen"] else 0
     best = stores["last_status"]
     for batch in rows:
-        at = np.flatnonzero(batch["kind"].to_numpy() == "order")
-        count += len(batch) - len(at)
+        kinds = np.asarray(batch["kind"])
+        at = np.flatnonzero(kinds == "order")
+        count += len(kinds) - len(at)
         if len(at):
-            status, offset, partition, is_delete = (batch[c].to_numpy()[at] for c in ("status", "offset", "partition", "is_delete"))
-            top = np.lexsort((partition, offset))[-1]
+            status, offset, partition, is_delete = (np.asarray(batch[c])[at] for c in ("status", "offset", "partition", "is_delete"))
+            top = np.lexsort((partition, offset))[-1] if len(at) > 1 else 0
             candidate = (status[top], int(offset[top]), int(partition[top]), bool(is_delete[top]))
             if best is None or candidate[1:3] > tuple(best[1:3]):
                 best = candidate

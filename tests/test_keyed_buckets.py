@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import types as T
 
 from ledgerline.session import new_work_dir
 from ledgerline.streaming.journal import replaced_records
 from ledgerline.streaming.keyed_state import ORDER_STORES, _BucketFunction, order_stores, process_by_key, read_store
 from ledgerline.streaming.runner import run_foreach_batch
+from ledgerline.streaming.seen import BLOCK, _pack, new_records
 from ledgerline.streaming.waiting import release_known
 
 
@@ -54,6 +57,35 @@ def test_many_orders_share_a_few_store_calls(spark):
     assert all(store.calls <= 6 for store in orders.kept.values())
 
 
+def test_orders_get_their_rows_as_arrays():
+    got = []
+
+    def both(key, rows, stores):
+        rows = list(rows)
+        got.extend(type(values) for batch in rows for values in batch.values())
+        return order_stores(key, iter(rows), stores)
+
+    orders = _BucketFunction(both, T.StructType().add("order_id", "string"), {}, ["order_id", "items_seen", "last_status"], arrays=True)
+    orders.kept = {name: CountedValue() for name in ORDER_STORES}
+    rows = [("a", "item", None, 0, 0, False), ("b", "order", "late", 3, 0, False), ("a", "item", None, 1, 0, False), ("b", "order", "new", 4, 0, False)]
+    frame = pd.DataFrame(rows, columns=["order_id", "kind", "status", "offset", "partition", "is_delete"])
+    made = pd.concat(orders.handleInputRows((0,), iter([frame]), None))
+    assert made.values.tolist() == [["a", 2, None], ["b", 0, "new"]]
+    assert set(got) == {np.ndarray}
+
+
+def test_records_of_a_block_travel_as_one_value():
+    records = pa.table({"topic": ["t"] * 6, "partition": [0, 1, 0, 1, 0, 0], "offset": [0, 1, 2, 3, BLOCK, 2]})
+    packed = pa.Table.from_batches(_pack(iter(records.to_batches(max_chunksize=2))))
+    assert sorted(zip(*(packed[name].to_pylist() for name in ("partition", "_block")))) == [(0, 0), (0, 1), (1, 0)]
+    stores = {"seen_offsets": None}
+    first = packed.filter(pa.array([key == (0, 0) for key in zip(packed["partition"].to_pylist(), packed["_block"].to_pylist())]))
+    rows = lambda: iter([first.select(["records"]).to_pandas()])
+    kept = new_records(("t", 0, 0), rows(), stores)
+    assert [pa.ipc.open_stream(value).read_all()["offset"].to_pylist() for value in kept["records"]] == [[0, 2]]
+    assert len(new_records(("t", 0, 0), rows(), stores)) == 0
+
+
 def test_stores_of_a_bucket_are_read_by_key_before_and_after_a_landing(spark):
     root = new_work_dir(spark, "buckets")
     for rows in ([("a", 1), ("b", 1)], [("b", 2), ("c", 3)]):
