@@ -174,6 +174,23 @@ def test_near_duplicates_among_many_classes_of_a_bucket(spark):
     assert [i for i in range(0, len(rows), 2) if (classes[i], classes[i + 1]) != (i, i)] == []
 
 
+def test_near_duplicates_that_share_few_samples(spark):
+    words = [f"66906x{i}" for i in range(54)]  # chosen since the two texts share a bucket, but only 14 of 30 samples
+    texts = [" ".join(words), " ".join([*words[:27], "new", *words[28:]])]  # similarity 0.81
+    found = near.near_duplicates(spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS))
+    assert [r.class_id for r in found.collect()] == [0, 0]
+
+
+def test_links_in_a_large_bucket_between_texts_that_share_few_samples():
+    words = prose(3, 100).split()
+    texts = [" ".join(words), " ".join([*words[:50], "new", *words[51:]])]
+    samples = [[1] * near.BAND_SAMPLES + [i] * (near.SAMPLES - near.BAND_SAMPLES) for i in (2, 3)]
+    rows = {"node": [b"a", b"b"], "label": [b"a", b"b"], "text": texts, "samples": pa.array(samples, pa.list_(pa.int32()))}
+    table = pa.table(rows | {name: [0, 0] for name in ("band", "part", "low", "high")})
+    links = near.joining_links(table, near.Weights(np.zeros(0, np.uint64), np.zeros(0)), 0.8)
+    assert links.to_pylist() == [{"a": b"a", "b": b"b"}]
+
+
 def test_links_between_parts_of_a_large_bucket(spark, monkeypatch):
     monkeypatch.setattr(near, "PART_BYTES", 4000)
     random, rows = np.random.default_rng(6), []
